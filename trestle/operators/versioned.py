@@ -62,13 +62,19 @@ class VersionedTable:
         except AnalysisException:
             return None
 
-    def read(self) -> DataFrame:
-        """The current rows: for each key, those of the latest version that wrote it."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows: for each key, those of the latest version that wrote it.
+
+        With ``before``, the table as it stood before that version was written.
+        """
         key_schema = T.StructType([self.schema[k] for k in self.keys])
         rows = self._read(self._rows_path, self.schema)
         keys = self._read(self._keys_path, key_schema)
         if rows is None or keys is None:
             return self.spark.createDataFrame([], self.schema)
+        if before is not None:
+            rows = rows.where(F.col(VERSION) < F.lit(int(before)))
+            keys = keys.where(F.col(VERSION) < F.lit(int(before)))
         latest = keys.groupBy(F.struct(*self.keys).alias(_KEY)).agg(F.max(VERSION).alias(VERSION))
         tagged = rows.withColumn(_KEY, F.struct(*self.keys))
         return tagged.join(latest, [_KEY, VERSION]).select(*self.schema.names)
