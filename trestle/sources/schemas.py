@@ -7,8 +7,31 @@ unexpected type fails at the scan instead of deep inside a job.
 from pyspark.sql import types as T
 
 
-def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+_TYPES = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(18,0)": T.DecimalType(18, 0),
+}
+
+
+def schema_of(spec: str) -> T.StructType:
+    """A schema of nullable fields from ``"name type, name type, ..."``.
+
+    Only the simple types these tables use are known; nothing is inferred, and
+    no Spark session is needed.
+    """
+    fields = []
+    for item in spec.split(", "):
+        name, type_name = item.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
+
+
+_schema = schema_of
 
 
 PROPERTY_SALES = _schema(

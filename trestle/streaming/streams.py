@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trestle.functions import ratio_percent
 from trestle.operators import VersionedTable
 from trestle.plans.timeseries import jobs as series
+from trestle.sources.schemas import schema_of
 from trestle.sources import DAILY_DOSES, DAILY_OUTCOMES, PROPERTY_SALES, PURCHASES
 
 
@@ -56,7 +57,7 @@ def _start(
     return writer.start()
 
 
-CUSTOMER_SPEND = T.StructType.fromDDL("customer_id string, total_amount bigint")
+CUSTOMER_SPEND = schema_of("customer_id string, total_amount bigint")
 
 
 def stream_customer_spend(
@@ -81,7 +82,7 @@ def stream_customer_spend(
     return StreamingJob(_start(totals, table, checkpoint, once), table)
 
 
-DAILY_TOTALS = T.StructType.fromDDL(
+DAILY_TOTALS = schema_of(
     "date date, total_cases double, total_deaths double, death_percentage double"
 )
 
@@ -100,11 +101,11 @@ def stream_daily_totals(
     return StreamingJob(_start(totals, table, checkpoint, once), table)
 
 
-RUNNING_DOSES = T.StructType.fromDDL(
+RUNNING_DOSES = schema_of(
     "continent string, location string, date date, population double, "
     "new_vaccinations string, rolling_people_vaccinated bigint"
 )
-_ARRIVAL = T.StructType.fromDDL(
+_ARRIVAL = schema_of(
     "kind string, continent string, location string, date date, population double, "
     "new_vaccinations string"
 )

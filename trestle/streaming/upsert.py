@@ -18,9 +18,10 @@ from pyspark.sql.utils import AnalysisException
 
 from trestle.operators import VersionedTable
 from trestle.plans.cleaning import jobs as cleaning
+from trestle.sources.schemas import schema_of
 from trestle.sources import PROPERTY_SALES, cast_to_schema
 
-_FINISHED = T.StructType.fromDDL("batch long")
+_FINISHED = schema_of("batch bigint")
 
 
 def cleaned_schema(spark: SparkSession) -> T.StructType:
