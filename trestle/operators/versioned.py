@@ -49,11 +49,15 @@ class VersionedTable:
         all replaced by this version even if ``rows`` has none for them.
         """
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        keys = rows.select(*self.keys)
+        rows_folder = f"{self._rows_path}/{VERSION}={int(version)}"
+        # Rows go first: until the key index names this version, readers ignore
+        # its rows, so a write stopped half way is invisible. The keys are read
+        # back from the stored rows, so the plan that made them runs once.
+        rows.write.mode("overwrite").parquet(rows_folder)
+        keys = self.spark.read.schema(self.schema).parquet(rows_folder).select(*self.keys)
         if touched is not None:
             keys = keys.unionByName(touched.select(*self.keys))
         keys.distinct().write.mode("overwrite").parquet(f"{self._keys_path}/{VERSION}={int(version)}")
-        rows.write.mode("overwrite").parquet(f"{self._rows_path}/{VERSION}={int(version)}")
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame | None:
         full = T.StructType(schema.fields + [T.StructField(VERSION, T.LongType(), True)])

@@ -22,6 +22,7 @@ from trestle.sources.schemas import schema_of
 from trestle.sources import PROPERTY_SALES, cast_to_schema
 
 _FINISHED = schema_of("batch bigint")
+_PARCEL = schema_of("ParcelID string")
 
 
 def cleaned_schema(spark: SparkSession) -> T.StructType:
@@ -69,7 +70,11 @@ class CleanSalesTarget:
         self.received.write(rows, batch_id)
         arriving = rows.select("UniqueID")
         moved_from = earlier.join(arriving, "UniqueID", "left_semi").select("ParcelID")
-        touched = rows.select("ParcelID").unionByName(moved_from).distinct()
+        touched_folder = f"{self.path}/touched/batch_id={int(batch_id)}"
+        rows.select("ParcelID").unionByName(moved_from).distinct().write.mode("overwrite").parquet(
+            touched_folder
+        )
+        touched = self.spark.read.schema(_PARCEL).parquet(touched_folder)
         all_received = self.received.read()
         parcel = F.struct("ParcelID")
         in_touched = all_received.withColumn("_parcel", parcel).join(
