@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trestle.plans.loyalty import jobs
-from trestle.sources import read_table
+from trestle.sources import new_target, read_table, write_new_table
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -73,4 +73,13 @@ def customer_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loyalty_case_study(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.loyalty_case_study(*_tables(spark, root, "purchases", "products", "memberships"))
+    """All ten answers from one scan of purchases.
+
+    The compacted purchases are written once to the work folder and every
+    answer reads that table, instead of each re-reading the raw history.
+    """
+    purchases, products, memberships = _tables(spark, root, "purchases", "products", "memberships")
+    compact = write_new_table(
+        jobs.compact_purchases(purchases), new_target(spark, "compact_purchases")
+    )
+    return jobs.loyalty_case_study(compact, products, memberships)
