@@ -153,7 +153,11 @@ def find_duplicates(
     numbered by ascending ``order_by``. Sorted by PropertyAddress, NULLs first.
     """
     numbered = row_number_within(df, list(keys), order_by, "row_num")
-    return numbered.where(F.col("row_num") > 1).orderBy(F.asc_nulls_first("PropertyAddress"))
+    # The unique id breaks ties so the range-partitioned sort can split a
+    # heavily repeated address (or all NULL addresses) across tasks.
+    return numbered.where(F.col("row_num") > 1).orderBy(
+        F.asc_nulls_first("PropertyAddress"), F.asc(order_by)
+    )
 
 
 def remove_duplicates(
@@ -171,9 +175,26 @@ def drop_columns(df: DataFrame, cols: Sequence[str] = UNUSED_COLUMNS) -> DataFra
     return df.drop(*cols)
 
 
-def sorted_by_parcel(df: DataFrame, key: str = "ParcelID") -> DataFrame:
-    """The table ordered by ``key`` in binary string order, to look at parcels with several sales."""
-    return df.orderBy(F.asc(key))
+def sorted_by_parcel(df: DataFrame, key: str = "ParcelID", row_id: str = "UniqueID") -> DataFrame:
+    """The table ordered by ``key`` in binary string order, to look at parcels with several sales.
+
+    Within a parcel rows follow ``row_id``, which also lets the range-partitioned
+    sort split a parcel with very many sales across tasks.
+    """
+    return df.orderBy(F.asc(key), F.asc(row_id))
+
+
+def land_use_profile(df: DataFrame, col: str = "LandUse") -> DataFrame:
+    """land_use, sales, spellings: each use class with case and surrounding blanks folded.
+
+    ``land_use`` is the folded class (upper case, trimmed), ``sales`` its number
+    of rows and ``spellings`` how many distinct raw spellings map to it, which
+    shows where the class needs standardizing.
+    """
+    folded = F.upper(F.trim(F.col(col)))
+    return df.groupBy(folded.alias("land_use")).agg(
+        F.count(F.lit(1)).alias("sales"), F.count_distinct(col).alias("spellings")
+    )
 
 
 def clean_property_sales(df: DataFrame, dedupe: bool = False) -> DataFrame:

@@ -82,3 +82,7 @@ def remove_duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def sorted_sales_by_parcel(spark: SparkSession, root: str) -> DataFrame:
     return jobs.sorted_by_parcel(_sales(spark, root))
+
+
+def land_use_profile(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.land_use_profile(_sales(spark, root))

@@ -60,6 +60,10 @@ def spend_before_joining(spark: SparkSession, root: str) -> DataFrame:
     return jobs.spend_before_joining(*_tables(spark, root, "purchases", "products", "memberships"))
 
 
+def member_visit_gap(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.member_visit_gap(*_tables(spark, root, "purchases", "products", "memberships"))
+
+
 def loyalty_points(spark: SparkSession, root: str) -> DataFrame:
     return jobs.loyalty_points(*_tables(spark, root, "purchases", "products"))
 

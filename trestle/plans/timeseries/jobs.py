@@ -14,7 +14,7 @@ NULL divisor. Repeated and restated rows all count, as they arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trestle.functions import percent_label, ratio_percent, whole_number
@@ -271,3 +271,30 @@ def location_summary(outcomes: DataFrame, doses: DataFrame) -> DataFrame:
         "location", F.col("percent_vaccinated").alias("latest_percent_vaccinated")
     )
     return peaks.join(coverage, "location", "left")
+
+
+def weekly_case_average(outcomes: DataFrame, days: int = 7) -> DataFrame:
+    """Per location and date: the day's new cases and deaths and their trailing ``days``-day average.
+
+    The day's values sum all its location rows, repeats included. The average
+    is the sum over the calendar days from ``date - (days - 1)`` to ``date``
+    divided by ``days``, so missing days count as zero; NULL when the window
+    holds no value. Rows are first reduced to one per (location, date), so the
+    window holds at most one row per calendar day.
+    """
+    per_day = location_level(outcomes).groupBy("location", "date").agg(
+        F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths")
+    )
+    trailing = (
+        Window.partitionBy("location")
+        .orderBy(F.unix_date("date"))
+        .rangeBetween(-(days - 1), Window.currentRow)
+    )
+    return per_day.select(
+        "location",
+        "date",
+        "new_cases",
+        "new_deaths",
+        (F.sum("new_cases").over(trailing) / F.lit(float(days))).alias("new_cases_avg"),
+        (F.sum("new_deaths").over(trailing) / F.lit(float(days))).alias("new_deaths_avg"),
+    )

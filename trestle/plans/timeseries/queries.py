@@ -93,6 +93,10 @@ def location_summary(spark: SparkSession, root: str) -> DataFrame:
     return jobs.location_summary(*_both(spark, root))
 
 
+def weekly_case_average(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.weekly_case_average(_outcomes(spark, root))
+
+
 def load_daily_outcomes(spark: SparkSession, root: str) -> DataFrame:
     target = new_target(spark, "daily_outcomes_typed")
     return loading.load_daily_outcomes(spark, table_path(root, "daily_outcomes"), target).table
