@@ -327,3 +327,36 @@ def test_owner_address_shapes(sales):
 def test_drop_columns_refuses_unknown_names(sales):
     with pytest.raises(ValueError):
         cleaning.drop_columns(sales, ["NoSuchColumn"])
+
+
+def test_inspect_table(sales):
+    view = cleaning.inspect_table(sales, ["ParcelID", "PropertyAddress"], ["ParcelID", "PropertyAddress"])
+    assert view.columns == ["ParcelID", "PropertyAddress"]
+    assert [r.ParcelID for r in view.collect()] == ["P1", "P1", "P1", "P2", "P2", "P3"]
+    with pytest.raises(ValueError):
+        cleaning.inspect_table(sales, ["Nope"])
+
+
+def test_a_hot_account_with_a_third_of_all_rows(spark):
+    # Made-up purchases: one account holds a third of the rows.
+    products = spark.createDataFrame([(i, f"item{i % 5}", i % 7 or None) for i in range(1, 31)], PRODUCTS)
+    members = spark.createDataFrame([("hot", D(2021, 3, 1)), ("c1", D(2021, 1, 20))], MEMBERSHIPS)
+    purchases_rows = []
+    for i in range(3000):
+        customer = "hot" if i % 3 == 0 else f"c{i % 17}"
+        purchases_rows.append((customer, D(2021, 1, 1) + dt.timedelta(days=i % 90), (i % 30) + 1))
+    purchases = spark.createDataFrame(purchases_rows, PURCHASES)
+    ranked = loyalty.first_purchase_as_member(purchases, products, members)
+    # Brute force: every member purchase on the first day on or after joining.
+    joined_day = {"hot": D(2021, 3, 1), "c1": D(2021, 1, 20)}
+    names = {r.product_id: r.product_name for r in products.collect()}
+    expected = []
+    for customer, join in joined_day.items():
+        days = [d for c, d, _ in purchases_rows if c == customer and d >= join]
+        first = min(days)
+        expected += [(c, names[p]) for c, d, p in purchases_rows if c == customer and d == first]
+    assert rows(ranked, "customer_id", "product_name") == sorted(expected, key=_order)
+    spend = {r.customer_id: r.total_amount for r in loyalty.customer_spend(purchases, products).collect()}
+    prices = {r.product_id: r.price for r in products.collect()}
+    hot_prices = [prices[p] for c, _, p in purchases_rows if c == "hot" and prices[p] is not None]
+    assert spend["hot"] == sum(hot_prices)

@@ -175,6 +175,21 @@ def drop_columns(df: DataFrame, cols: Sequence[str] = UNUSED_COLUMNS) -> DataFra
     return df.drop(*cols)
 
 
+def inspect_table(
+    df: DataFrame, cols: Sequence[str] | None = None, order_by: Sequence[str] | None = None
+) -> DataFrame:
+    """Look at the table: all or some columns, optionally sorted.
+
+    Names are checked first, so a typo fails instead of returning a wrong view.
+    """
+    wanted = list(cols) if cols else df.columns
+    unknown = [c for c in [*wanted, *(order_by or [])] if c not in df.columns]
+    if unknown:
+        raise ValueError(f"unknown columns {unknown}")
+    view = df.select(*wanted)
+    return view.orderBy(*order_by) if order_by else view
+
+
 def sorted_by_parcel(df: DataFrame, key: str = "ParcelID", row_id: str = "UniqueID") -> DataFrame:
     """The table ordered by ``key`` in binary string order, to look at parcels with several sales.
 
