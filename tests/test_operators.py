@@ -114,3 +114,22 @@ def test_versioned_table_replaces_keys_and_replays(spark):
     before = sorted((tuple(r) for r in table.read(before=3).collect()), key=str)
     assert before == sorted([("a", 10), ("b", 3), (None, 40)], key=str)
     assert table.versions() == [1, 2, 3]
+
+
+def test_versioned_table_compaction_keeps_the_same_rows(spark):
+    schema = T.StructType(
+        [T.StructField("k", T.StringType()), T.StructField("v", T.LongType())]
+    )
+    table = VersionedTable(spark, new_target(spark, "versioned-compact"), schema, ["k"])
+    table.write(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], schema), 1)
+    table.write(spark.createDataFrame([("b", 20)], schema), 2, touched=spark.createDataFrame([("a",)], "k string"))
+    before = sorted((tuple(r) for r in table.read().collect()), key=str)
+    table.compact(2)
+    assert sorted((tuple(r) for r in table.read().collect()), key=str) == before
+    table.write(spark.createDataFrame([("c", 5), (None, 30)], schema), 3)
+    assert sorted((tuple(r) for r in table.read().collect()), key=str) == sorted(
+        [("b", 20), ("c", 5), (None, 30)], key=str
+    )
+    assert sorted((tuple(r) for r in table.read(before=2).collect()), key=str) == sorted(
+        [("a", 1), ("b", 2), (None, 3)], key=str
+    )

@@ -69,6 +69,24 @@ def _outcome(location, day, cases, deaths, continent="North"):
     return ("X", continent, location, day, 100.0, None, cases, None, deaths)
 
 
+def test_compacting_stream_gives_the_same_totals(spark, place):
+    folder, target, checkpoint = place
+    products = spark.createDataFrame([(1, "tea", 4), (2, "cake", 7)], PRODUCTS)
+    batches = [
+        [("a", D(2021, 1, 1), 1), ("b", D(2021, 1, 2), 2)],
+        [("a", D(2021, 1, 3), 2)],
+        [("c", D(2021, 1, 4), 1), ("b", D(2021, 1, 1), 1)],
+    ]
+    for i, rows in enumerate(batches[:2]):
+        drop_file(spark, folder, i, rows, PURCHASES)
+    source = streams.FileSource(f"{folder}/*", "*.parquet", max_files_per_trigger=1)
+    streams.stream_customer_spend(spark, source, products, target, checkpoint, compact_every=1).result()
+    drop_file(spark, folder, 2, batches[2], PURCHASES)
+    job = streams.stream_customer_spend(spark, source, products, target, checkpoint, compact_every=2)
+    everything = spark.createDataFrame([r for rows in batches for r in rows], PURCHASES)
+    same(job.result(), loyalty.customer_spend(everything, products))
+
+
 def test_daily_totals_stream_takes_late_rows(spark, place):
     folder, target, checkpoint = place
     batches = [

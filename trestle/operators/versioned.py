@@ -6,6 +6,11 @@ that is replayed after a failure leaves the table as one clean run would. A
 reader sees, for every key, the rows of the highest version that wrote that key.
 All rows of a key are replaced together, so a key may own several rows, and a
 version may also state that a key now has no rows at all.
+
+A long-lived table is compacted from time to time: the current rows are written
+once as a base snapshot of version ``v``, and from then on readers take the
+base plus the versions after it, pruning the older version folders by their
+partition value instead of scanning them.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 VERSION = "version"
 _KEY = "_upsert_key"
+_BASE_MARK = T.StructType([T.StructField("rows", T.LongType(), True)])
 
 
 class VersionedTable:
@@ -42,14 +48,14 @@ class VersionedTable:
     def _keys_path(self) -> str:
         return f"{self.path}/keys"
 
-    def write(self, rows: DataFrame, version: int, touched: DataFrame | None = None) -> None:
-        """Store ``rows`` as ``version``; their keys, plus those of ``touched``, are replaced.
+    @property
+    def _key_schema(self) -> T.StructType:
+        return T.StructType([self.schema[k] for k in self.keys])
 
-        ``touched`` lists keys (in columns named like ``keys``) whose rows are
-        all replaced by this version even if ``rows`` has none for them.
-        """
-        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        rows_folder = f"{self._rows_path}/{VERSION}={int(version)}"
+    def _base_path(self, version: int) -> str:
+        return f"{self.path}/base/{VERSION}={int(version)}"
+
+    def _store(self, rows: DataFrame, rows_folder: str, keys_folder: str, touched: DataFrame | None) -> None:
         # Rows go first: until the key index names this version, readers ignore
         # its rows, so a write stopped half way is invisible. The keys are read
         # back from the stored rows, so the plan that made them runs once.
@@ -57,7 +63,45 @@ class VersionedTable:
         keys = self.spark.read.schema(self.schema).parquet(rows_folder).select(*self.keys)
         if touched is not None:
             keys = keys.unionByName(touched.select(*self.keys))
-        keys.distinct().write.mode("overwrite").parquet(f"{self._keys_path}/{VERSION}={int(version)}")
+        keys.distinct().write.mode("overwrite").parquet(keys_folder)
+
+    def write(self, rows: DataFrame, version: int, touched: DataFrame | None = None) -> None:
+        """Store ``rows`` as ``version``; their keys, plus those of ``touched``, are replaced.
+
+        ``touched`` lists keys (in columns named like ``keys``) whose rows are
+        all replaced by this version even if ``rows`` has none for them.
+        """
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        self._store(
+            rows,
+            f"{self._rows_path}/{VERSION}={int(version)}",
+            f"{self._keys_path}/{VERSION}={int(version)}",
+            touched,
+        )
+
+    def compact(self, version: int) -> None:
+        """Write the current rows as the base snapshot of ``version``.
+
+        ``version`` must be the latest version written. The snapshot counts only
+        once its completion mark exists, so a stopped compaction changes nothing.
+        """
+        base = self._base_path(version)
+        self._store(self.read(), f"{base}/rows", f"{base}/keys", None)
+        written = self.spark.read.schema(self.schema).parquet(f"{base}/rows").count()
+        self.spark.createDataFrame([(written,)], _BASE_MARK).write.mode("overwrite").parquet(
+            f"{self._marks_path}/{VERSION}={int(version)}"
+        )
+
+    @property
+    def _marks_path(self) -> str:
+        return f"{self.path}/base_done"
+
+    def _latest_base(self) -> int | None:
+        marks = self._read(self._marks_path, _BASE_MARK)
+        if marks is None:
+            return None
+        (latest,) = marks.agg(F.max(VERSION)).collect()[0]
+        return None if latest is None else int(latest)
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame | None:
         full = T.StructType(schema.fields + [T.StructField(VERSION, T.LongType(), True)])
@@ -66,27 +110,38 @@ class VersionedTable:
         except AnalysisException:
             return None
 
+    def _read_plain(self, path: str, schema: T.StructType, version: int) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path).withColumn(
+            VERSION, F.lit(int(version)).cast("long")
+        )
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows: for each key, those of the latest version that wrote it.
 
         With ``before``, the table as it stood before that version was written.
         """
-        key_schema = T.StructType([self.schema[k] for k in self.keys])
         rows = self._read(self._rows_path, self.schema)
-        keys = self._read(self._keys_path, key_schema)
+        keys = self._read(self._keys_path, self._key_schema)
         if rows is None or keys is None:
             return self.spark.createDataFrame([], self.schema)
         if before is not None:
             rows = rows.where(F.col(VERSION) < F.lit(int(before)))
             keys = keys.where(F.col(VERSION) < F.lit(int(before)))
+        base = self._latest_base()
+        if base is not None and (before is None or base < before):
+            rows = rows.where(F.col(VERSION) > F.lit(base)).unionByName(
+                self._read_plain(f"{self._base_path(base)}/rows", self.schema, base)
+            )
+            keys = keys.where(F.col(VERSION) > F.lit(base)).unionByName(
+                self._read_plain(f"{self._base_path(base)}/keys", self._key_schema, base)
+            )
         latest = keys.groupBy(F.struct(*self.keys).alias(_KEY)).agg(F.max(VERSION).alias(VERSION))
         tagged = rows.withColumn(_KEY, F.struct(*self.keys))
         return tagged.join(latest, [_KEY, VERSION]).select(*self.schema.names)
 
     def versions(self) -> list[int]:
         """Versions written so far, from the key index (a small table)."""
-        key_schema = T.StructType([self.schema[k] for k in self.keys])
-        keys = self._read(self._keys_path, key_schema)
+        keys = self._read(self._keys_path, self._key_schema)
         if keys is None:
             return []
         return sorted(r[0] for r in keys.select(VERSION).distinct().collect())

@@ -45,12 +45,25 @@ class StreamingJob:
         return self.table.read()
 
 
+def _upsert_batches(table: VersionedTable, compact_every: int | None):
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        table.write(batch, epoch)
+        if compact_every and (epoch + 1) % compact_every == 0:
+            table.compact(epoch)
+
+    return upsert
+
+
 def _start(
-    rows: DataFrame, table: VersionedTable, checkpoint: str, once: bool
+    rows: DataFrame,
+    table: VersionedTable,
+    checkpoint: str,
+    once: bool,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     writer = (
         rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, epoch: table.write(batch, epoch))
+        .foreachBatch(_upsert_batches(table, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -67,6 +80,7 @@ def stream_customer_spend(
     target: str,
     checkpoint: str,
     once: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingJob:
     """Keep each customer's total spend current as purchase files arrive.
 
@@ -79,7 +93,7 @@ def stream_customer_spend(
         F.sum(F.col("price").cast("bigint")).alias("total_amount")
     )
     table = VersionedTable(spark, target, CUSTOMER_SPEND, ["customer_id"])
-    return StreamingJob(_start(totals, table, checkpoint, once), table)
+    return StreamingJob(_start(totals, table, checkpoint, once, compact_every), table)
 
 
 DAILY_TOTALS = schema_of(
@@ -88,7 +102,12 @@ DAILY_TOTALS = schema_of(
 
 
 def stream_daily_totals(
-    spark: SparkSession, outcomes: FileSource, target: str, checkpoint: str, once: bool = True
+    spark: SparkSession,
+    outcomes: FileSource,
+    target: str,
+    checkpoint: str,
+    once: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingJob:
     """Keep daily totals of new cases and deaths current; a late row updates its own date."""
     stream = series.location_level(outcomes.read(spark, DAILY_OUTCOMES))
@@ -98,7 +117,7 @@ def stream_daily_totals(
         .withColumn("death_percentage", ratio_percent("total_deaths", "total_cases"))
     )
     table = VersionedTable(spark, target, DAILY_TOTALS, ["date"])
-    return StreamingJob(_start(totals, table, checkpoint, once), table)
+    return StreamingJob(_start(totals, table, checkpoint, once, compact_every), table)
 
 
 RUNNING_DOSES = schema_of(
@@ -179,7 +198,12 @@ class SaleDedupeJob(StreamingJob):
 
 
 def stream_sale_dedupe(
-    spark: SparkSession, sales: FileSource, target: str, checkpoint: str, once: bool = True
+    spark: SparkSession,
+    sales: FileSource,
+    target: str,
+    checkpoint: str,
+    once: bool = True,
+    compact_every: int | None = None,
 ) -> SaleDedupeJob:
     """Keep one record per repeated sale, the one with the smallest UniqueID, as sales arrive.
 
@@ -200,4 +224,4 @@ def stream_sale_dedupe(
         "sale_day", *[F.col(f"_kept.{c}").alias(c) for c in PROPERTY_SALES.names]
     )
     table = VersionedTable(spark, target, _KEPT_SALES, list(SALE_GROUP))
-    return SaleDedupeJob(_start(kept, table, checkpoint, once), table)
+    return SaleDedupeJob(_start(kept, table, checkpoint, once, compact_every), table)
