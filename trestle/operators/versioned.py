@@ -71,13 +71,28 @@ class VersionedTable:
         ``touched`` lists keys (in columns named like ``keys``) whose rows are
         all replaced by this version even if ``rows`` has none for them.
         """
-        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        self._store(
-            rows,
-            f"{self._rows_path}/{VERSION}={int(version)}",
-            f"{self._keys_path}/{VERSION}={int(version)}",
-            touched,
-        )
+        self.write_rows(rows, version)
+        self.write_keys(version, touched)
+
+    def write_rows(self, rows: DataFrame, version: int) -> DataFrame:
+        """First half of :meth:`write`: store the rows of ``version`` and return them read back.
+
+        They stay invisible to readers until :meth:`write_keys` names the version.
+        """
+        folder = f"{self._rows_path}/{VERSION}={int(version)}"
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
+            "overwrite"
+        ).parquet(folder)
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def write_keys(self, version: int, touched: DataFrame | None = None) -> None:
+        """Second half of :meth:`write`: publish ``version`` for its rows' keys and ``touched``."""
+        keys = self.spark.read.schema(self.schema).parquet(
+            f"{self._rows_path}/{VERSION}={int(version)}"
+        ).select(*self.keys)
+        if touched is not None:
+            keys = keys.unionByName(touched.select(*self.keys))
+        keys.distinct().write.mode("overwrite").parquet(f"{self._keys_path}/{VERSION}={int(version)}")
 
     def compact(self, version: int) -> None:
         """Write the current rows as the base snapshot of ``version``.
@@ -115,10 +130,14 @@ class VersionedTable:
             VERSION, F.lit(int(version)).cast("long")
         )
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, within: DataFrame | None = None) -> DataFrame:
         """The current rows: for each key, those of the latest version that wrote it.
 
         With ``before``, the table as it stood before that version was written.
+        With ``within``, only keys matching one of its rows on its columns (a
+        subset of the key columns, NULLs equal) are read; the restriction is a
+        semi-join applied before the latest version of each key is found, so
+        the work follows the size of ``within``, not of the table's history.
         """
         rows = self._read(self._rows_path, self.schema)
         keys = self._read(self._keys_path, self._key_schema)
@@ -135,6 +154,9 @@ class VersionedTable:
             keys = keys.where(F.col(VERSION) > F.lit(base)).unionByName(
                 self._read_plain(f"{self._base_path(base)}/keys", self._key_schema, base)
             )
+        if within is not None:
+            rows = _restrict(rows, within)
+            keys = _restrict(keys, within)
         latest = keys.groupBy(F.struct(*self.keys).alias(_KEY)).agg(F.max(VERSION).alias(VERSION))
         tagged = rows.withColumn(_KEY, F.struct(*self.keys))
         return tagged.join(latest, [_KEY, VERSION]).select(*self.schema.names)
@@ -145,3 +167,11 @@ class VersionedTable:
         if keys is None:
             return []
         return sorted(r[0] for r in keys.select(VERSION).distinct().collect())
+
+
+def _restrict(df: DataFrame, within: DataFrame) -> DataFrame:
+    columns = within.columns
+    wanted = within.select(F.struct(*columns).alias("_within"))
+    return df.withColumn("_within", F.struct(*columns)).join(wanted, "_within", "left_semi").drop(
+        "_within"
+    )

@@ -23,6 +23,7 @@ from trestle.sources import PROPERTY_SALES, cast_to_schema
 
 _FINISHED = schema_of("batch bigint")
 _PARCEL = schema_of("ParcelID string")
+_MOVED = schema_of("ParcelID string, UniqueID bigint")
 
 
 def cleaned_schema(spark: SparkSession) -> T.StructType:
@@ -40,7 +41,11 @@ class CleanSalesTarget:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.received = VersionedTable(spark, f"{self.path}/received", PROPERTY_SALES, ["UniqueID"])
+        # Received rows are keyed by (parcel, id) so a merge can read just the
+        # parcels it touches; an id that moves parcel leaves a tombstone behind.
+        self.received = VersionedTable(
+            spark, f"{self.path}/received", PROPERTY_SALES, ["ParcelID", "UniqueID"]
+        )
         self.cleaned = VersionedTable(
             spark, f"{self.path}/cleaned", cleaned_schema(spark), ["ParcelID"]
         )
@@ -65,21 +70,25 @@ class CleanSalesTarget:
         """
         if batch_id in self.finished():
             return False
-        rows = cast_to_schema(batch.select(*PROPERTY_SALES.names), PROPERTY_SALES)
-        earlier = self.received.read(before=batch_id)
-        self.received.write(rows, batch_id)
-        arriving = rows.select("UniqueID")
-        moved_from = earlier.join(arriving, "UniqueID", "left_semi").select("ParcelID")
-        touched_folder = f"{self.path}/touched/batch_id={int(batch_id)}"
-        rows.select("ParcelID").unionByName(moved_from).distinct().write.mode("overwrite").parquet(
-            touched_folder
+        # The batch is stored once, as this version's received rows; the steps
+        # below read that copy, whose real (small) size lets Spark broadcast it.
+        rows = self.received.write_rows(
+            cast_to_schema(batch.select(*PROPERTY_SALES.names), PROPERTY_SALES), batch_id
         )
+        arriving = rows.select("UniqueID", F.col("ParcelID").alias("_new_parcel"))
+        earlier = self.received.read(before=batch_id, within=arriving.select("UniqueID"))
+        moved_folder = f"{self.path}/moved/batch_id={int(batch_id)}"
+        earlier.join(arriving, "UniqueID").where(
+            ~F.col("ParcelID").eqNullSafe(F.col("_new_parcel"))
+        ).select("ParcelID", "UniqueID").write.mode("overwrite").parquet(moved_folder)
+        moved = self.spark.read.schema(_MOVED).parquet(moved_folder)
+        self.received.write_keys(batch_id, touched=moved)
+        touched_folder = f"{self.path}/touched/batch_id={int(batch_id)}"
+        rows.select("ParcelID").unionByName(moved.select("ParcelID")).distinct().write.mode(
+            "overwrite"
+        ).parquet(touched_folder)
         touched = self.spark.read.schema(_PARCEL).parquet(touched_folder)
-        all_received = self.received.read()
-        parcel = F.struct("ParcelID")
-        in_touched = all_received.withColumn("_parcel", parcel).join(
-            touched.select(parcel.alias("_parcel")), "_parcel", "left_semi"
-        ).drop("_parcel")
+        in_touched = self.received.read(within=touched)
         self.cleaned.write(cleaning.clean_property_sales(in_touched), batch_id, touched=touched)
         marker = self.spark.createDataFrame([(int(batch_id),)], _FINISHED)
         marker.write.mode("overwrite").parquet(f"{self._finished_path}/batch_id={int(batch_id)}")
