@@ -7,10 +7,10 @@ import importlib
 import pytest
 
 from tests.compare import assert_same_rows
-from trestle.plans import reference_sql, reference_sql_names
+from trestle.plans import sql_statement, sql_statement_names
 
 WORKLOADS = ("cleaning", "loyalty", "timeseries")
-CASES = [(w, n) for w in WORKLOADS for n in reference_sql_names(w)]
+CASES = [(w, n) for w in WORKLOADS for n in sql_statement_names(w)]
 
 
 @pytest.mark.parametrize("workload,name", CASES, ids=[f"{w}.{n}" for w, n in CASES])
@@ -18,11 +18,11 @@ CASES = [(w, n) for w in WORKLOADS for n in reference_sql_names(w)]
 def test_job_matches_sql(spark, request, scale, workload, name):
     root = request.getfixturevalue(scale)
     run = getattr(importlib.import_module(f"trestle.plans.{workload}.queries"), name)
-    assert_same_rows(run(spark, root), root, reference_sql(workload, name))
+    assert_same_rows(run(spark, root), root, sql_statement(workload, name))
 
 
 def test_every_statement_has_a_job():
     for workload in WORKLOADS:
         module = importlib.import_module(f"trestle.plans.{workload}.queries")
-        for name in reference_sql_names(workload):
+        for name in sql_statement_names(workload):
             assert callable(getattr(module, name, None)), f"{workload}.{name}"

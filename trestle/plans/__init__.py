@@ -15,7 +15,7 @@ def _package(workload: str) -> str:
     return workload if "." in workload else f"trestle.plans.{workload}"
 
 
-def reference_sql(workload: str, name: str) -> str:
+def sql_statement(workload: str, name: str) -> str:
     """The SQL statement of ``name`` kept beside the jobs of ``workload``.
 
     ``workload`` is a workload package under ``trestle.plans`` or a full
@@ -24,7 +24,7 @@ def reference_sql(workload: str, name: str) -> str:
     return resources.files(_package(workload)).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql_names(workload: str) -> list[str]:
+def sql_statement_names(workload: str) -> list[str]:
     """Names of all SQL statements kept beside the ``workload`` package's jobs."""
     folder = resources.files(_package(workload))
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
