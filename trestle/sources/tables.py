@@ -56,15 +56,18 @@ def work_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        try:
+            configured = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            configured = None
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not (spark.conf.get("spark.master", None) or "").startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors before "
             "running jobs that write tables"
         )
-    app = spark.sparkContext.applicationId
+    app = spark.conf.get("spark.app.id", None) or "local"
     if app not in _LOCAL_WORK_DIRS:
         _LOCAL_WORK_DIRS[app] = tempfile.mkdtemp(prefix="trestle-work-")
     return _LOCAL_WORK_DIRS[app]
