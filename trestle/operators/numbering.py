@@ -39,13 +39,20 @@ def row_number_within(
             block: F.expr(f"`{id_col}` div {int(width)}"),
         }
     )
-    sizes = tagged.groupBy(group, block).agg(F.count(F.lit(1)).alias("_rows"))
+    # One window pass numbers the rows of each (group, id range) and counts
+    # them; the input is shuffled once, and the range counts are read off the
+    # first row of each range instead of from a second pass over the input.
+    within = Window.partitionBy(group, block).orderBy(id_col)
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = tagged.withColumns(
+        {"_local": F.row_number().over(within), "_rows": F.count(F.lit(1)).over(whole)}
+    )
+    sizes = numbered.where(F.col("_local") == 1).select(group, block, "_rows")
     before = Window.partitionBy(group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         group, block, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
-    within = Window.partitionBy(group, block).orderBy(id_col)
-    numbered = tagged.join(offsets, [group, block]).withColumn(
-        name, (F.col("_offset") + F.row_number().over(within)).cast("bigint")
+    result = numbered.join(offsets, [group, block]).withColumn(
+        name, (F.col("_offset") + F.col("_local")).cast("bigint")
     )
-    return numbered.select(*df.columns, name)
+    return result.select(*df.columns, name)
