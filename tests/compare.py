@@ -32,7 +32,7 @@ def _norm(value):
     if isinstance(value, dt.datetime):
         return ("t", value.replace(tzinfo=None).isoformat())
     if isinstance(value, dt.date):
-        return ("t", dt.datetime(value.year, value.month, value.day).isoformat() if False else value.isoformat())
+        return ("t", value.isoformat())
     if value is None:
         return ("null",)
     return ("v", value)

@@ -9,6 +9,7 @@ from trestle.sources.schemas import (
     PROPERTY_SALES,
     PURCHASES,
     RAW_TABLES,
+    schema_of,
 )
 from trestle.sources.tables import (
     cast_to_schema,
@@ -37,6 +38,7 @@ __all__ = [
     "publish_view",
     "read_raw",
     "read_table",
+    "schema_of",
     "source_dir_and_glob",
     "stage_table",
     "table_path",

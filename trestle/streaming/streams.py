@@ -13,8 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trestle.functions import ratio_percent
 from trestle.operators import VersionedTable
 from trestle.plans.timeseries import jobs as series
-from trestle.sources.schemas import schema_of
-from trestle.sources import DAILY_DOSES, DAILY_OUTCOMES, PROPERTY_SALES, PURCHASES
+from trestle.sources import DAILY_DOSES, DAILY_OUTCOMES, PROPERTY_SALES, PURCHASES, schema_of
 
 
 @dataclass(frozen=True)

@@ -18,8 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from trestle.operators import VersionedTable
 from trestle.plans.cleaning import jobs as cleaning
-from trestle.sources.schemas import schema_of
-from trestle.sources import PROPERTY_SALES, cast_to_schema
+from trestle.sources import PROPERTY_SALES, cast_to_schema, schema_of
 
 _FINISHED = schema_of("batch bigint")
 _PARCEL = schema_of("ParcelID string")
