@@ -1,12 +1,6 @@
-WITH per_item AS (
-    SELECT s.customer_id, p.product_name,
-           CASE WHEN lower(rtrim(p.product_name)) = 'sushi' THEN SUM(CAST(p.price AS BIGINT) * 10 * 2)
-                ELSE SUM(CAST(p.price AS BIGINT) * 10)
-           END AS points
-    FROM purchases AS s
-    JOIN products AS p ON p.product_id = s.product_id
-    GROUP BY s.customer_id, p.product_name
-)
-SELECT customer_id, CAST(SUM(points) AS BIGINT) AS total_points
-FROM per_item
-GROUP BY customer_id
+SELECT s.customer_id,
+       CAST(SUM(CAST(p.price AS BIGINT)
+                * CASE WHEN lower(rtrim(p.product_name)) = 'sushi' THEN 20 ELSE 10 END) AS BIGINT) AS total_points
+FROM purchases AS s
+JOIN products AS p ON p.product_id = s.product_id
+GROUP BY s.customer_id
