@@ -169,3 +169,13 @@ def test_incremental_clean_equals_a_full_clean(spark):
     filled = {r.UniqueID: r.PropertySplitAddress for r in target.read().collect()}
     assert filled[1] == "1 A ST"
     assert filled[3] == "2 B ST"
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001):
+    from trestle.plans.loyalty import queries as loyalty_queries
+    from trestle.streaming import queries as stream_queries
+
+    root = new_target(spark, "folder-tables")
+    for name in ("purchases", "products"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    same(stream_queries.streaming_customer_spend(spark, root), loyalty_queries.customer_spend(spark, root))

@@ -126,6 +126,15 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def source_dir_and_glob(path: str) -> tuple[str, str]:
-    """Split a file path into the folder a file stream watches and a name filter."""
-    folder, name = os.path.split(path.rstrip("/"))
-    return folder, name
+    """The folder a file stream watches for table ``path`` and the file-name filter.
+
+    A table stored as a folder of part files is watched as that folder. A table
+    stored as one local file is watched through its parent folder, filtered to
+    its name. Remote paths are taken to be folders, the usual form on a cluster.
+    """
+    path = path.rstrip("/")
+    local = path.removeprefix("file:")
+    if "://" not in local and not os.path.isdir(local):
+        folder, name = os.path.split(path)
+        return folder, name
+    return path, "*.parquet"
