@@ -157,25 +157,76 @@ def test_loaders_quarantine_bad_text(spark, tmp_path):
     assert {r.reason for r in loaded.quarantine.collect()} == {"new_vaccinations is not a whole number"}
 
 
-def _physical_plan(df, capsys) -> str:
+def _physical_plan(df, capsys, mode: str = "formatted") -> str:
     capsys.readouterr()
-    df.explain(mode="formatted")
+    df.explain(mode=mode)
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        loyalty_queries.first_purchase_as_member,
-        loyalty_queries.customer_summary,
-        series_queries.running_doses,
-        series_queries.location_summary,
-    ],
-)
+def _bracket_groups(text: str) -> list[str]:
+    groups, depth, start = [], 0, 0
+    for i, ch in enumerate(text):
+        if ch == "[":
+            if depth == 0:
+                start = i + 1
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+            if depth == 0:
+                groups.append(text[start:i])
+    return groups
+
+
+def _unpartitioned_windows(plan: str) -> list[str]:
+    """Window nodes of a simple plan whose partition list is missing or empty.
+
+    A window prints as ``Window [exprs], [partition keys], [ordering]``; without
+    partition keys the middle list is left out.
+    """
+    found = []
+    for line in plan.splitlines():
+        node = line.lstrip("+-: ")
+        if node.startswith("Window ["):
+            groups = _bracket_groups(node[len("Window "):])
+            if len(groups) < 3 or not groups[1].strip():
+                found.append(node)
+    return found
+
+
+# Queries whose call writes a table are left out; their plans are those of the
+# jobs they write.
+_WRITING = {
+    "clean_property_sales", "clean_dedupe_property_sales", "staged_coverage",
+    "load_daily_outcomes", "load_daily_doses", "loyalty_case_study",
+}
+
+
+def _read_only_queries():
+    from trestle.plans.cleaning import queries as cleaning_queries
+
+    found = []
+    for module in (cleaning_queries, loyalty_queries, series_queries):
+        for name in sorted(dir(module)):
+            fn = getattr(module, name)
+            if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
+                if name not in _WRITING:
+                    found.append(pytest.param(fn, id=name))
+    return found
+
+
+@pytest.mark.parametrize("query", _read_only_queries())
 def test_plans_stay_native(spark, sf001, query, capsys):
     plan = _physical_plan(query(spark, sf001), capsys)
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert forbidden not in plan
+    assert not _unpartitioned_windows(_physical_plan(query(spark, sf001), capsys, "simple"))
+
+
+def test_unpartitioned_windows_are_detected(spark, capsys):
+    from pyspark.sql import Window
+
+    df = spark.range(5).withColumn("n", F.row_number().over(Window.orderBy("id")))
+    assert _unpartitioned_windows(_physical_plan(df, capsys, "simple"))
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001, capsys):
