@@ -360,3 +360,17 @@ def test_a_hot_account_with_a_third_of_all_rows(spark):
     prices = {r.product_id: r.price for r in products.collect()}
     hot_prices = [prices[p] for c, _, p in purchases_rows if c == "hot" and prices[p] is not None]
     assert spend["hot"] == sum(hot_prices)
+
+
+def test_split_options(spark, sales):
+    trimmed = cleaning.split_property_address(sales, trim=True)
+    assert rows(trimmed.where("UniqueID = 3"), "PropertySplitAddress", "PropertySplitCity") == [
+        ("7 OAK ST", "APT 2, LYNN")
+    ]
+    strict = cleaning.split_property_address(sales, on_missing="error")
+    with pytest.raises(Exception):
+        strict.collect()
+    undotted = cleaning.split_owner_address(sales, dotted=False, trim=True)
+    assert rows(undotted.where("UniqueID = 3"), "OwnerSplitAddress", "OwnerSplitCity", "OwnerSplitState") == [
+        ("5 N. OAK ST.", "LYNN", "MA")
+    ]

@@ -57,7 +57,7 @@ def percent_label(value: ColumnLike) -> Column:
 
 
 def loosely_equals(c: ColumnLike, text: str) -> Column:
-    """Text equality that ignores case and trailing blanks, as the source dialect does."""
+    """Text equality that ignores case and trailing blanks, as people read such codes."""
     return F.lower(F.rtrim(_col(c))) == F.lit(text.rstrip(" ").lower())
 
 
@@ -89,19 +89,25 @@ def split_first(c: ColumnLike, sep: str = ",") -> tuple[Column, Column]:
 
 
 def parts_from_right(
-    c: ColumnLike, count: int, separators: str = ",.", max_parts: int = 4
+    c: ColumnLike,
+    count: int,
+    separators: str = ",.",
+    max_parts: int | None = 4,
+    trim: bool = False,
 ) -> list[Column]:
     """Parts 1..count of text cut at any of ``separators``, counted from the right.
 
     Empty or missing parts are NULL, and text with more than ``max_parts`` parts
-    gives NULL for all of them, like a four-part dotted name.
+    gives NULL for all of them, like a four-part dotted name; ``max_parts=None``
+    sets no limit. With ``trim`` blanks around each part are removed first.
     """
     parts = split_parts(c, separators)
-    fits = F.size(parts) <= F.lit(max_parts)
-    return [
-        F.when(fits, F.nullif(F.try_element_at(parts, F.lit(-k)), F.lit("")))
-        for k in range(1, count + 1)
-    ]
+    picked = []
+    for k in range(1, count + 1):
+        part = F.try_element_at(parts, F.lit(-k))
+        part = F.nullif(F.trim(part) if trim else part, F.lit(""))
+        picked.append(part if max_parts is None else F.when(F.size(parts) <= F.lit(max_parts), part))
+    return picked
 
 
 def split_parts(c: ColumnLike, separators: str = ",.") -> Column:

@@ -100,25 +100,46 @@ def fill_conflicts(df: DataFrame, key: str = "ParcelID", col: str = "PropertyAdd
 
 
 def split_property_address(
-    df: DataFrame, col: str = "PropertyAddress", outs: Sequence[str] = PROPERTY_SPLIT
+    df: DataFrame,
+    col: str = "PropertyAddress",
+    outs: Sequence[str] = PROPERTY_SPLIT,
+    sep: str = ",",
+    trim: bool = False,
+    on_missing: str = "keep",
 ) -> DataFrame:
-    """Text before the first comma of ``col`` and all text after it, blanks kept.
+    """Text before the first ``sep`` of ``col`` and all text after it, blanks kept.
 
-    Without a comma the whole value is the address and the city is NULL.
+    Without a separator the whole value is the address and the city is NULL;
+    ``on_missing="error"`` makes such a value fail the job instead. ``trim``
+    removes the blanks around both parts.
     """
-    street, city = split_first(col, ",")
+    if on_missing not in ("keep", "error"):
+        raise ValueError("on_missing must be 'keep' or 'error'")
+    street, city = split_first(col, sep)
+    if trim:
+        street, city = F.trim(street), F.trim(city)
+    if on_missing == "error":
+        lacking = F.col(col).isNotNull() & (F.instr(F.col(col), sep) == 0)
+        city = F.when(lacking, F.raise_error(F.lit(f"{col} has no '{sep}'"))).otherwise(city)
     return df.withColumns({outs[0]: street, outs[1]: city})
 
 
 def split_owner_address(
-    df: DataFrame, col: str = "OwnerAddress", outs: Sequence[str] = OWNER_SPLIT
+    df: DataFrame,
+    col: str = "OwnerAddress",
+    outs: Sequence[str] = OWNER_SPLIT,
+    sep: str = ",",
+    trim: bool = False,
+    dotted: bool = True,
 ) -> DataFrame:
-    """Street, city and state as parts 3, 2 and 1 from the right, cutting at commas and periods.
+    """Street, city and state as parts 3, 2 and 1 from the right, cutting at ``sep`` and periods.
 
     Empty or missing parts are NULL, and an address of more than four parts
-    gives three NULLs.
+    gives three NULLs. ``dotted=False`` cuts at ``sep`` alone with no part
+    limit; ``trim`` removes the blanks around each part.
     """
-    state, city, street = parts_from_right(col, 3, ",.", 4)
+    separators = sep + "." if dotted else sep
+    state, city, street = parts_from_right(col, 3, separators, 4 if dotted else None, trim)
     return df.withColumns({outs[0]: street, outs[1]: city, outs[2]: state})
 
 
