@@ -151,7 +151,7 @@ def test_loaders_quarantine_bad_text(spark, tmp_path):
     rows = [("p", None, None), ("p", None, " 12 "), ("p", None, ""), ("p", None, "1.5"), ("p", None, "x9"),
             ("p", None, "99999999999999999999")]
     raw = spark.createDataFrame(rows, DAILY_DOSES)
-    loaded = loading.load_counts(spark, raw, ["new_vaccinations"], str(tmp_path / "doses"))
+    loaded = loading.load_counts(raw, ["new_vaccinations"], str(tmp_path / "doses"))
     assert sorted((r.new_vaccinations for r in loaded.table.collect()), key=lambda v: (v is not None, v)) == [None, None, 12]
     assert loaded.quarantine.count() == 3
     assert {r.reason for r in loaded.quarantine.collect()} == {"new_vaccinations is not a whole number"}

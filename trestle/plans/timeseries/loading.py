@@ -33,9 +33,7 @@ def _reason(columns: Sequence[str]) -> F.Column:
     return F.concat_ws("; ", *problems)
 
 
-def load_counts(
-    spark: SparkSession, raw: DataFrame, count_columns: Sequence[str], target: str
-) -> Loaded:
+def load_counts(raw: DataFrame, count_columns: Sequence[str], target: str) -> Loaded:
     """Split ``raw`` into a typed table under ``target``/table and a quarantine beside it."""
     readable = F.lit(True)
     for c in count_columns:
@@ -50,13 +48,13 @@ def load_counts(
 def load_daily_outcomes(spark: SparkSession, path: str, target: str) -> Loaded:
     """Load raw daily outcomes from ``path`` with total_cases and total_deaths as bigint."""
     raw = read_raw(spark, path, DAILY_OUTCOMES)
-    return load_counts(spark, raw, ["total_cases", "total_deaths"], target)
+    return load_counts(raw, ["total_cases", "total_deaths"], target)
 
 
 def load_daily_doses(spark: SparkSession, path: str, target: str) -> Loaded:
     """Load raw daily doses from ``path`` with new_vaccinations as bigint."""
     raw = read_raw(spark, path, DAILY_DOSES)
-    return load_counts(spark, raw, ["new_vaccinations"], target)
+    return load_counts(raw, ["new_vaccinations"], target)
 
 
 def latest_restatements(spark: SparkSession, path: str) -> DataFrame:
