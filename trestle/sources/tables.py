@@ -20,9 +20,9 @@ from trestle.sources.schemas import RAW_TABLES
 _LOCAL_WORK_DIRS: dict[str, str] = {}
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(root: str | os.PathLike, name: str) -> str:
     """Path of the Parquet file of table ``name`` under the folder ``root``."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+    return f"{os.fspath(root).rstrip('/')}/{name}.parquet"
 
 
 def read_raw(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
