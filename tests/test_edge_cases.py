@@ -374,3 +374,15 @@ def test_split_options(spark, sales):
     assert rows(undotted.where("UniqueID = 3"), "OwnerSplitAddress", "OwnerSplitCity", "OwnerSplitState") == [
         ("5 N. OAK ST.", "LYNN", "MA")
     ]
+
+
+def test_raw_read_strips_blanks_from_column_names(spark):
+    from trestle.sources import new_target, read_raw
+    from trestle.sources.schemas import schema_of
+
+    # A made-up raw file whose id column name carries a trailing blank.
+    path = new_target(spark, "padded-names")
+    spark.createDataFrame([(7, "P1")], "`UniqueID ` bigint, ParcelID string").write.parquet(path)
+    df = read_raw(spark, path, schema_of("UniqueID bigint, ParcelID string"))
+    assert df.columns == ["UniqueID", "ParcelID"]
+    assert [tuple(r) for r in df.collect()] == [(7, "P1")]
