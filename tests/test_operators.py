@@ -133,3 +133,25 @@ def test_versioned_table_compaction_keeps_the_same_rows(spark):
     assert sorted((tuple(r) for r in table.read(before=2).collect()), key=str) == sorted(
         [("a", 1), ("b", 2), (None, 3)], key=str
     )
+
+
+def test_spread_heavy_keys_gives_the_plain_join(spark):
+    from trestle.operators import heavy_keys, spread_heavy_keys
+
+    rng = random.Random(11)
+    # Made-up rows: key "hot" holds 40% of the large side.
+    large = spark.createDataFrame(
+        [(i, "hot" if i % 5 < 2 else f"k{i % 23}") for i in range(2000)], "id bigint, k string"
+    )
+    small = spark.createDataFrame(
+        [(rng.choice(["hot", "k1", "k2", "zz"]), j) for j in range(40)], "k string, j int"
+    )
+    assert heavy_keys(large, "k", 0.2) == ["hot"]
+    plain = small.join(large, "k").select("k", "j", "id")
+    s_small, s_large = spread_heavy_keys(small, large.withColumnRenamed("k", "lk"), "k", "lk", "id", 0.2, 8)
+    salted = s_small.join(
+        s_large.withColumnRenamed("_salt", "_lsalt"),
+        (F.col("k") == F.col("lk")) & (F.col("_salt") == F.col("_lsalt")),
+    ).select("k", "j", "id")
+    assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.collect())
+    assert s_large.where("lk = 'hot'").select("_salt").distinct().count() == 8

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from trestle.functions import part_count, parts_from_right, recode, split_first
 from trestle.operators import keep_lowest_id, row_number_within, value_counts
+from trestle.operators.skew import SALT, spread_heavy_keys
 
 # The columns whose agreement makes two sale records repeats of one sale.
 DUPLICATE_KEYS = ("ParcelID", "PropertyAddress", "SalePrice", "SaleDate", "LegalReference")
@@ -65,12 +66,20 @@ def fill_from_peers(
 
 
 def fill_candidates(
-    df: DataFrame, key: str = "ParcelID", row_id: str = "UniqueID", col: str = "PropertyAddress"
+    df: DataFrame,
+    key: str = "ParcelID",
+    row_id: str = "UniqueID",
+    col: str = "PropertyAddress",
+    heavy_share: float = 0.001,
+    salts: int = 64,
 ) -> DataFrame:
     """Every (row lacking ``col``, other row of the same ``key``) pair with the value it would get.
 
     Columns: the key and value of the row lacking one, peer_key, peer_value and
-    filled_value. Pairs repeat once per peer, as a preview of the fill.
+    filled_value. Pairs repeat once per peer, as a preview of the fill. A key
+    holding more than ``heavy_share`` of the rows has its peers spread over
+    ``salts`` tasks (its few lacking rows are copied to each), so one huge
+    parcel does not become one huge task.
     """
     lacking = df.where(F.col(col).isNull()).select(
         F.col(row_id).alias("_id"), F.col(key).alias(key), F.col(col).alias(col)
@@ -80,8 +89,13 @@ def fill_candidates(
         F.col(key).alias("peer_key"),
         F.col(col).alias("peer_value"),
     )
+    lacking, peers = spread_heavy_keys(lacking, peers, key, "peer_key", "_peer_id", heavy_share, salts)
+    peers = peers.withColumnRenamed(SALT, "_peer_salt")
     pairs = lacking.join(
-        peers, (F.col(key) == F.col("peer_key")) & (F.col("_id") != F.col("_peer_id"))
+        peers,
+        (F.col(key) == F.col("peer_key"))
+        & (F.col(SALT) == F.col("_peer_salt"))
+        & (F.col("_id") != F.col("_peer_id")),
     )
     return pairs.select(
         key, col, "peer_key", "peer_value", F.coalesce(F.col(col), F.col("peer_value")).alias("filled_value")
