@@ -17,62 +17,76 @@ def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def customer_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Total amount each customer spent on known menu items."""
     return jobs.customer_spend(*_tables(spark, root, "purchases", "products"))
 
 
 def visit_days(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct purchase days of each customer."""
     return jobs.visit_days(*_tables(spark, root, "purchases"))
 
 
 def approx_visit_days(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct purchase days of each customer, from a mergeable sketch."""
     return jobs.approx_visit_days(*_tables(spark, root, "purchases"))
 
 
 def approx_product_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers who bought each item name."""
     return jobs.approx_product_reach(*_tables(spark, root, "purchases", "products"))
 
 
 def first_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's first purchase day and the smallest item name bought that day."""
     return jobs.first_purchase(*_tables(spark, root, "purchases", "products"))
 
 
 def top_product(spark: SparkSession, root: str) -> DataFrame:
+    """The most purchased item name and how often it was bought."""
     return jobs.top_product(*_tables(spark, root, "purchases", "products"))
 
 
 def favorite_products(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's most often bought item names, ties kept."""
     return jobs.favorite_products(*_tables(spark, root, "purchases", "products"))
 
 
 def first_purchase_as_member(spark: SparkSession, root: str) -> DataFrame:
+    """What each member bought on their first purchase day on or after joining."""
     return jobs.first_purchase_as_member(
         *_tables(spark, root, "purchases", "products", "memberships")
     )
 
 
 def last_purchase_before_joining(spark: SparkSession, root: str) -> DataFrame:
+    """What each member bought on their last purchase day before joining."""
     return jobs.last_purchase_before_joining(
         *_tables(spark, root, "purchases", "products", "memberships")
     )
 
 
 def spend_before_joining(spark: SparkSession, root: str) -> DataFrame:
+    """Items bought and amount spent by each member before joining."""
     return jobs.spend_before_joining(*_tables(spark, root, "purchases", "products", "memberships"))
 
 
 def member_visit_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Each membership's first purchase day on or after joining and the days it took."""
     return jobs.member_visit_gap(*_tables(spark, root, "purchases", "products", "memberships"))
 
 
 def loyalty_points(spark: SparkSession, root: str) -> DataFrame:
+    """Points of every customer: ten per unit of price, doubled for sushi."""
     return jobs.loyalty_points(*_tables(spark, root, "purchases", "products"))
 
 
 def promo_points(spark: SparkSession, root: str) -> DataFrame:
+    """Members' January 2021 points, doubled in the first week of membership or for sushi."""
     return jobs.promo_points(*_tables(spark, root, "purchases", "products", "memberships"))
 
 
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One profile row per customer: spend, visit days, points and membership."""
     return jobs.customer_summary(*_tables(spark, root, "purchases", "products", "memberships"))
 
 

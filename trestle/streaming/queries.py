@@ -25,6 +25,7 @@ def _places(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def streaming_customer_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's total spend, kept current by a stream over the purchase files."""
     target, checkpoint = _places(spark, "streaming_customer_spend")
     job = streams.stream_customer_spend(
         spark, _source(root, "purchases"), read_table(spark, root, "products"), target, checkpoint
@@ -33,12 +34,14 @@ def streaming_customer_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Daily totals kept current by a stream over the outcome files, late rows included."""
     target, checkpoint = _places(spark, "streaming_daily_totals")
     job = streams.stream_daily_totals(spark, _source(root, "daily_outcomes"), target, checkpoint)
     return job.result().orderBy("date")
 
 
 def streaming_running_doses(spark: SparkSession, root: str) -> DataFrame:
+    """Running dose totals kept current by streams over the outcome and dose files."""
     target, checkpoint = _places(spark, "streaming_running_doses")
     job = streams.stream_running_doses(
         spark, _source(root, "daily_outcomes"), _source(root, "daily_doses"), target, checkpoint
@@ -47,6 +50,7 @@ def streaming_running_doses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_sale_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """One record per repeated sale (lowest UniqueID), kept by a stream over the sales files."""
     target, checkpoint = _places(spark, "streaming_sale_dedupe")
     job = streams.stream_sale_dedupe(spark, _source(root, "property_sales"), target, checkpoint)
     return job.result()
