@@ -233,3 +233,24 @@ def test_filters_and_columns_reach_the_scan(spark, sf001, capsys):
     plan = _physical_plan(series_queries.daily_totals(spark, sf001), capsys)
     assert "PushedFilters: [IsNotNull(continent)]" in plan
     assert "ReadSchema: struct<continent:string,date:date,new_cases:double,new_deaths:double>" in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        loyalty_queries.first_purchase_as_member,
+        loyalty_queries.last_purchase_before_joining,
+        loyalty_queries.spend_before_joining,
+        loyalty_queries.promo_points,
+        loyalty_queries.member_visit_gap,
+    ],
+)
+def test_member_jobs_join_compacted_purchases(spark, sf001, query, capsys):
+    import re
+
+    plan = _physical_plan(query(spark, sf001), capsys, "simple")
+    compaction = re.compile(
+        r"HashAggregate\(keys=\[customer_id#\d+, order_date#\d+, product_id#\d+\], "
+        r"functions=\[((partial_)?count\(1\))?\]"
+    )
+    assert compaction.search(plan), "purchases are not compacted before the member join"
