@@ -254,3 +254,17 @@ def test_member_jobs_join_compacted_purchases(spark, sf001, query, capsys):
         r"functions=\[((partial_)?count\(1\))?\]"
     )
     assert compaction.search(plan), "purchases are not compacted before the member join"
+
+
+@pytest.mark.parametrize(
+    "query",
+    [series_queries.running_doses, series_queries.running_coverage, series_queries.latest_coverage_by_location],
+)
+def test_running_totals_window_over_daily_aggregates(spark, sf001, query, capsys):
+    import re
+
+    plan = _physical_plan(query(spark, sf001), capsys, "simple")
+    per_day = re.compile(r"HashAggregate\(keys=\[location#\d+, date#\d+\], functions=\[(partial_)?count\(1\)")
+    assert per_day.search(plan), "outcome rows are not reduced per (location, date) before the window"
+    window_lines = [line for line in plan.splitlines() if line.lstrip("+-: ").startswith("Window [")]
+    assert window_lines and all("location#" in line for line in window_lines)
