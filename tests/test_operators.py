@@ -155,3 +155,14 @@ def test_spread_heavy_keys_gives_the_plain_join(spark):
     ).select("k", "j", "id")
     assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.collect())
     assert s_large.where("lk = 'hot'").select("_salt").distinct().count() == 8
+
+
+def test_heavy_keys_refuses_unbounded_shares(spark):
+    import pytest
+
+    from trestle.operators import heavy_keys
+
+    df = spark.createDataFrame([("a",)], "k string")
+    for share in (0, 1, -0.5):
+        with pytest.raises(ValueError):
+            heavy_keys(df, "k", share)

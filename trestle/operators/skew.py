@@ -21,6 +21,8 @@ SALT = "_salt"
 
 def heavy_keys(df: DataFrame, key: str, share: float) -> list:
     """Values of ``key`` holding more than ``share`` of the rows of ``df`` (at most 1/share)."""
+    if not 0 < share < 1:
+        raise ValueError("share must lie strictly between 0 and 1, so the key list stays bounded")
     total = df.count()
     limit = max(1, int(total * share))
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
@@ -41,6 +43,8 @@ def spread_heavy_keys(
     ``key`` names the join key in ``small`` and ``large_key`` in ``large``;
     ``large_id`` is a column of ``large`` whose hash spreads a heavy key's rows.
     """
+    if salts < 1:
+        raise ValueError("salts must be at least 1")
     heavy = heavy_keys(large.select(large_key), large_key, share)
     if not heavy:
         return small.withColumn(SALT, F.lit(0)), large.withColumn(SALT, F.lit(0))
