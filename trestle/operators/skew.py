@@ -20,13 +20,17 @@ SALT = "_salt"
 
 
 def heavy_keys(df: DataFrame, key: str, share: float) -> list:
-    """Values of ``key`` holding more than ``share`` of the rows of ``df`` (at most 1/share)."""
+    """Non-NULL values of ``key`` holding more than ``share`` of the rows (at most 1/share).
+
+    NULL keys are left out: they never match an equi-join, so they need no split.
+    """
     if not 0 < share < 1:
         raise ValueError("share must lie strictly between 0 and 1, so the key list stays bounded")
     total = df.count()
     limit = max(1, int(total * share))
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return [row[0] for row in counts.where(F.col("_rows") > limit).select(key).collect()]
+    heavy = counts.where((F.col("_rows") > limit) & F.col(key).isNotNull()).select(key)
+    return [row[0] for row in heavy.collect()]
 
 
 def spread_heavy_keys(
