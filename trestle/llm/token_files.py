@@ -9,9 +9,11 @@ numpy. Blocks hold about BLOCK_IDS ids, or one document if that is longer.
 
 from __future__ import annotations
 
-import os
 import re
+import sys
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,15 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trestle.llm.bpe import byte_alphabet
 from trestle.llm.columns import WHITE_SPACE, texts
 
 BLOCK_IDS = 1 << 16
-#: Runs of text of which the ids are remembered in each worker.
-REMEMBERED_RUNS = 300_000
-#: Text that a byte-level tokenizer never merges across: an unbroken run with the
-#: blank before it, or white space.
-_SP = WHITE_SPACE
-RUNS = f" ?[^{_SP}]+|[{_SP}]+(?![^{_SP}])|[{_SP}]+"
+#: Words of which the ids are remembered in each worker.
+REMEMBERED_WORDS = 300_000
 BLOCKS = (
     "file int, first_position bigint, bits int, n_ids bigint, "
     "doc_ids array<bigint>, offsets array<bigint>, data binary"
@@ -62,36 +61,56 @@ def unpack(data: bytes, bits: int, start: int, end: int) -> np.ndarray:
     return np.packbits(ids, axis=1, bitorder="little").view("<u4").ravel()
 
 
-class RunEncoder:
+#: Numbers in the sense of Unicode that are not digits, such as fractions.
+OTHER_NUMBERS = "".join(chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) in ("No", "Nl"))
+
+
+def _words(letters: str, numbers: str) -> re.Pattern:
+    """How a byte-level tokenizer cuts text before merging."""
+    space = WHITE_SPACE
+    return re.compile(
+        rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letters}+| ?{numbers}+| ?(?:[^\w{space}]|_)+|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
+class WordEncoder(dict):
     """Ids of texts from a byte-level ``tokenizers`` file.
 
-    Words repeat, so each run of text goes through the library once and is then remembered.
+    As a dictionary it remembers the packed ids of words, since they repeat. Each
+    new word is merged by the library.
     """
 
     def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.runs = re.compile(RUNS)
-        self.specials = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self.known: dict[str, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
+        self.alphabet = dict(enumerate(byte_alphabet()))
+        self.special = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        # ``re`` has no class for letters: \\w also holds the underscore and all numbers.
+        self.words = _words(r"[^\W\d_]", r"\d")
+        self.rare = frozenset(OTHER_NUMBERS)
+        self.words_beside_rare = _words(rf"(?:(?![\d_{OTHER_NUMBERS}])\w)", rf"[\d{OTHER_NUMBERS}]")
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        spelled = word.encode("utf-8", "replace").decode("latin-1").translate(self.alphabet)
+        found = array("I", [token.id for token in self.merge(spelled)]).tobytes()
+        self[word] = found
+        return found
 
     def encode(self, text: str) -> np.ndarray:
         # A special token ends the text before it, so blanks in front of it are cut as at an end.
-        runs: list[str] = []
-        for at, part in enumerate(self.specials.split(text) if self.specials else [text]):
-            runs.extend([part] if at % 2 else self.runs.findall(part))
-        new = set(runs).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > REMEMBERED_RUNS:
-                self.known.clear()
-                new = set(runs)
-            listed = list(new)
-            found = self.tokenizer.encode_batch(listed, add_special_tokens=False)
-            self.known.update((run, np.array(one.ids, "<u4").tobytes()) for run, one in zip(listed, found))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, runs)), "<u4")
+        parts = self.cut.split(text) if self.cut else [text]
+        words = self.words if self.rare.isdisjoint(text) else self.words_beside_rare
+        packed = [
+            array("I", [self.special[part]]).tobytes() if at % 2 else b"".join(map(self.__getitem__, words.findall(part)))
+            for at, part in enumerate(parts)
+        ]
+        return np.frombuffer(b"".join(packed), np.uint32)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
@@ -103,7 +122,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = RunEncoder(tokenizer_json)
+        encoder = WordEncoder(tokenizer_json)
         bits = bits_needed(max(encoder.tokenizer.get_vocab_size(), end_id + 1))
         file, position = TaskContext.get().partitionId(), 0
         schema = pa.schema(
