@@ -26,8 +26,9 @@ from trestle.llm.columns import texts
 WINDOW_WORDS = 13
 #: Windows shorter than this repeat by chance too often to be worth looking up.
 SHORTEST = 6
-#: Parts into which documents and hashes are dealt, per shuffle partition.
-PARTS_PER_PARTITION = 8
+#: Parts into which documents and hashes are dealt, per shuffle partition. Answers are
+#: packed for each pair of parts, so more parts mean many more, smaller rows.
+PARTS_PER_PARTITION = 1
 ASKED = "part int, owners binary, codes binary, settled boolean"
 
 
