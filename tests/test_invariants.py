@@ -242,7 +242,6 @@ def test_filters_and_columns_reach_the_scan(spark, sf001, capsys):
         loyalty_queries.last_purchase_before_joining,
         loyalty_queries.spend_before_joining,
         loyalty_queries.promo_points,
-        loyalty_queries.member_visit_gap,
     ],
 )
 def test_member_jobs_join_compacted_purchases(spark, sf001, query, capsys):

@@ -38,12 +38,16 @@ def first_per_group(
 def keep_lowest_id(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
     """Rows whose unique ``id_col`` is the smallest of their group; NULL keys group together.
 
-    The smallest id per group is a partial aggregate, and the rows are kept by a
-    semi-join on the id alone, which is unique and so never skewed even when one
-    group holds a large share of the table.
+    The ids to drop are found from the key columns alone: those in a repeated
+    group that are not its smallest. They are few, so Spark can usually broadcast
+    them and the rows that stay are not shuffled.
     """
-    lowest = df.groupBy(*keys).agg(F.min(id_col).alias(id_col)).select(id_col)
-    return df.join(lowest, id_col, "left_semi")
+    ids = df.select(F.struct(*keys).alias("_group"), id_col)
+    lowest = (
+        ids.groupBy("_group").agg(F.min(id_col).alias("_lowest"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    )
+    dropped = ids.join(lowest, "_group").where(F.col(id_col) > F.col("_lowest")).select(id_col)
+    return df.join(dropped, id_col, "left_anti")
 
 
 def top_ties(

@@ -15,6 +15,7 @@ partition value instead of scanning them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from trestle.sources.tables import path_is_missing
+
 VERSION = "version"
 _KEY = "_upsert_key"
-_BASE_MARK = T.StructType([T.StructField("rows", T.LongType(), True)])
+_BASE_MARK = T.StructType([T.StructField("folder", T.StringType(), True)])
 
 
 class VersionedTable:
@@ -52,9 +55,6 @@ class VersionedTable:
     def _key_schema(self) -> T.StructType:
         return T.StructType([self.schema[k] for k in self.keys])
 
-    def _base_path(self, version: int) -> str:
-        return f"{self.path}/base/{VERSION}={int(version)}"
-
     def _store(self, rows: DataFrame, rows_folder: str, keys_folder: str, touched: DataFrame | None) -> None:
         # Rows go first: until the key index names this version, readers ignore
         # its rows, so a write stopped half way is invisible. The keys are read
@@ -97,13 +97,17 @@ class VersionedTable:
     def compact(self, version: int) -> None:
         """Write the current rows as the base snapshot of ``version``.
 
-        ``version`` must be the latest version written. The snapshot counts only
-        once its completion mark exists, so a stopped compaction changes nothing.
+        ``version`` must be the latest version written. Every attempt writes to a
+        folder of its own, which counts only once the completion mark names it.
+        So a stopped compaction changes nothing, and one that is repeated after
+        it was completed returns at once.
         """
-        base = self._base_path(version)
-        self._store(self.read(), f"{base}/rows", f"{base}/keys", None)
-        written = self.spark.read.schema(self.schema).parquet(f"{base}/rows").count()
-        self.spark.createDataFrame([(written,)], _BASE_MARK).write.mode("overwrite").parquet(
+        latest = self._latest_base()
+        if latest is not None and latest[0] >= version:
+            return
+        folder = f"{self.path}/base/{uuid.uuid4().hex}"
+        self._store(self.read(), f"{folder}/rows", f"{folder}/keys", None)
+        self.spark.createDataFrame([(folder,)], _BASE_MARK).write.mode("overwrite").parquet(
             f"{self._marks_path}/{VERSION}={int(version)}"
         )
 
@@ -111,18 +115,21 @@ class VersionedTable:
     def _marks_path(self) -> str:
         return f"{self.path}/base_done"
 
-    def _latest_base(self) -> int | None:
+    def _latest_base(self) -> tuple[int, str] | None:
+        """Version and folder of the latest snapshot that was completed."""
         marks = self._read(self._marks_path, _BASE_MARK)
         if marks is None:
             return None
-        (latest,) = marks.agg(F.max(VERSION)).collect()[0]
-        return None if latest is None else int(latest)
+        latest = marks.agg(F.max(F.struct(VERSION, "folder")).alias("latest")).head().latest
+        return None if latest is None else (int(latest[VERSION]), latest.folder)
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame | None:
         full = T.StructType(schema.fields + [T.StructField(VERSION, T.LongType(), True)])
         try:
             return self.spark.read.schema(full).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not path_is_missing(error):
+                raise
             return None
 
     def _read_plain(self, path: str, schema: T.StructType, version: int) -> DataFrame:
@@ -146,13 +153,14 @@ class VersionedTable:
         if before is not None:
             rows = rows.where(F.col(VERSION) < F.lit(int(before)))
             keys = keys.where(F.col(VERSION) < F.lit(int(before)))
-        base = self._latest_base()
-        if base is not None and (before is None or base < before):
+        latest_base = self._latest_base()
+        if latest_base is not None and (before is None or latest_base[0] < before):
+            base, folder = latest_base
             rows = rows.where(F.col(VERSION) > F.lit(base)).unionByName(
-                self._read_plain(f"{self._base_path(base)}/rows", self.schema, base)
+                self._read_plain(f"{folder}/rows", self.schema, base)
             )
             keys = keys.where(F.col(VERSION) > F.lit(base)).unionByName(
-                self._read_plain(f"{self._base_path(base)}/keys", self._key_schema, base)
+                self._read_plain(f"{folder}/keys", self._key_schema, base)
             )
         if within is not None:
             rows = _restrict(rows, within)

@@ -187,7 +187,11 @@ def find_duplicates(
     Records are repeats when they agree on ``keys``, NULLs counting as equal,
     numbered by ascending ``order_by``. Sorted by PropertyAddress, NULLs first.
     """
-    numbered = row_number_within(df, list(keys), order_by, "row_num")
+    # Few groups repeat; only their rows are numbered and shuffled whole.
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    repeated = groups.select(F.struct(*keys).alias("_group"))
+    rows = df.withColumn("_group", F.struct(*keys)).join(repeated, "_group", "left_semi").drop("_group")
+    numbered = row_number_within(rows, list(keys), order_by, "row_num")
     # The unique id breaks ties so the range-partitioned sort can split a
     # heavily repeated address (or all NULL addresses) across tasks.
     return numbered.where(F.col("row_num") > 1).orderBy(

@@ -186,17 +186,15 @@ def last_purchase_before_joining(
     )
 
 
-def member_visit_gap(
-    purchases: DataFrame, products: DataFrame, memberships: DataFrame
-) -> DataFrame:
+def member_visit_gap(purchases: DataFrame, memberships: DataFrame) -> DataFrame:
     """customer_id, join_date, first_member_visit, days_to_first_visit for each membership.
 
-    The first visit is the earliest purchase day on or after joining (known
-    products only); memberships without one give no row.
+    The first visit is the earliest purchase day on or after joining, whatever
+    was bought; memberships without one give no row.
     """
-    pairs = _member_purchases(purchases, products, memberships).where(
-        F.col("order_date") >= F.col("join_date")
-    )
+    days = purchases.select("customer_id", "order_date").distinct()
+    joined = memberships.where("join_date IS NOT NULL").select("customer_id", "join_date").distinct()
+    pairs = days.join(joined, "customer_id").where(F.col("order_date") >= F.col("join_date"))
     firsts = pairs.groupBy("customer_id", "join_date").agg(
         F.min("order_date").alias("first_member_visit")
     )

@@ -6,6 +6,5 @@ SELECT m.customer_id, m.join_date,
        CAST(MIN(s.order_date) - m.join_date AS INTEGER) AS days_to_first_visit
 FROM members AS m
 JOIN purchases AS s ON m.customer_id = s.customer_id
-JOIN products AS p ON p.product_id = s.product_id
 WHERE s.order_date >= m.join_date
 GROUP BY m.customer_id, m.join_date

@@ -72,7 +72,7 @@ def spend_before_joining(spark: SparkSession, root: str) -> DataFrame:
 
 def member_visit_gap(spark: SparkSession, root: str) -> DataFrame:
     """Each membership's first purchase day on or after joining and the days it took."""
-    return jobs.member_visit_gap(*_tables(spark, root, "purchases", "products", "memberships"))
+    return jobs.member_visit_gap(*_tables(spark, root, "purchases", "memberships"))
 
 
 def loyalty_points(spark: SparkSession, root: str) -> DataFrame:

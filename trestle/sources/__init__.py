@@ -14,11 +14,12 @@ from trestle.sources.schemas import (
 from trestle.sources.tables import (
     cast_to_schema,
     new_target,
+    path_is_missing,
     publish_view,
     read_raw,
     read_table,
-    source_dir_and_glob,
     stage_table,
+    stream_path,
     table_path,
     work_dir,
     write_new_table,
@@ -35,12 +36,13 @@ __all__ = [
     "RAW_TABLES",
     "cast_to_schema",
     "new_target",
+    "path_is_missing",
     "publish_view",
     "read_raw",
     "read_table",
     "schema_of",
-    "source_dir_and_glob",
     "stage_table",
+    "stream_path",
     "table_path",
     "work_dir",
     "write_new_table",

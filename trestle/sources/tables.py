@@ -34,8 +34,11 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """
     raw_names = spark.read.parquet(path).columns
     by_clean = {name.strip(): name for name in raw_names}
+    missing = [field.name for field in schema.fields if field.name not in by_clean]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     fields = [
-        T.StructField(by_clean.get(field.name, field.name), field.dataType, True)
+        T.StructField(by_clean[field.name], field.dataType, True)
         for field in schema.fields
     ]
     df = spark.read.schema(T.StructType(fields)).parquet(path)
@@ -125,16 +128,17 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def source_dir_and_glob(path: str) -> tuple[str, str]:
-    """The folder a file stream watches for table ``path`` and the file-name filter.
+def stream_path(path: str) -> str:
+    """Glob under which a file stream finds table ``path``, be it one file or a folder.
 
-    A table stored as a folder of part files is watched as that folder. A table
-    stored as one local file is watched through its parent folder, filtered to
-    its name. Remote paths are taken to be folders, the usual form on a cluster.
+    A stream refuses a plain path to a single file but takes a pattern, so the
+    last letter stands in brackets. Nothing is looked up on the driver's disk,
+    which may not hold the table.
     """
     path = path.rstrip("/")
-    local = path.removeprefix("file:")
-    if "://" not in local and not os.path.isdir(local):
-        folder, name = os.path.split(path)
-        return folder, name
-    return path, "*.parquet"
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def path_is_missing(error: Exception) -> bool:
+    """Whether a read failed because nothing has been stored at its path yet."""
+    return getattr(error, "getCondition", lambda: None)() == "PATH_NOT_FOUND"

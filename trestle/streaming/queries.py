@@ -1,7 +1,6 @@
 """The streaming jobs run over a folder holding the raw tables.
 
-Each function streams the whole table file (the folder is watched with a
-file-name filter), runs until all available input is processed, and returns
+Each function streams the whole table, stored as one file or as a folder, runs until all available input is processed, and returns
 the table the stream keeps current. Targets and checkpoints are fresh folders
 under the session's work folder.
 """
@@ -10,13 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trestle.sources import new_target, read_table, source_dir_and_glob, table_path
+from trestle.sources import new_target, read_table, stream_path, table_path
 from trestle.streaming import streams
 
 
 def _source(root: str, name: str) -> streams.FileSource:
-    folder, pattern = source_dir_and_glob(table_path(root, name))
-    return streams.FileSource(folder, pattern)
+    return streams.FileSource(stream_path(table_path(root, name)), "*.parquet")
 
 
 def _places(spark: SparkSession, label: str) -> tuple[str, str]:

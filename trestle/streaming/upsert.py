@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from trestle.operators import VersionedTable
 from trestle.plans.cleaning import jobs as cleaning
-from trestle.sources import PROPERTY_SALES, cast_to_schema, schema_of
+from trestle.sources import PROPERTY_SALES, cast_to_schema, path_is_missing, schema_of
 
 _FINISHED = schema_of("batch bigint")
 _PARCEL = schema_of("ParcelID string")
@@ -57,7 +57,9 @@ class CleanSalesTarget:
         """Ids of the batches merged completely (one small marker row each)."""
         try:
             markers = self.spark.read.schema(_FINISHED).parquet(self._finished_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not path_is_missing(error):
+                raise
             return set()
         return {row.batch for row in markers.collect()}
 
