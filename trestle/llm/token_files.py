@@ -15,6 +15,7 @@ import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from trestle.llm.bpe import byte_alphabet
 from trestle.llm.columns import WHITE_SPACE, texts
 
 BLOCK_IDS = 1 << 16
-#: Words of which the ids are remembered in each worker.
-REMEMBERED_WORDS = 300_000
+#: Words of which the ids are remembered in each worker (twice as many at most), and their length.
+REMEMBERED_WORDS, REMEMBERED_CHARS = 300_000, 64
 BLOCKS = (
     "file int, first_position bigint, bits int, n_ids bigint, "
     "doc_ids array<bigint>, offsets array<bigint>, data binary"
@@ -82,6 +83,7 @@ class WordEncoder(dict):
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -95,17 +97,23 @@ class WordEncoder(dict):
         self.words_beside_rare = _words(rf"(?:(?![\d_{OTHER_NUMBERS}])\w)", rf"[\d{OTHER_NUMBERS}]")
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        spelled = word.encode("utf-8", "replace").decode("latin-1").translate(self.alphabet)
-        found = array("I", [token.id for token in self.merge(spelled)]).tobytes()
-        self[word] = found
+        found = self.older.get(word)
+        if found is None:
+            spelled = word.encode("utf-8", "replace").decode("latin-1").translate(self.alphabet)
+            found = array("I", [token.id for token in self.merge(spelled)]).tobytes()
+        if len(word) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED_WORDS:
+                # What is in use moves on from the older half; the rest is forgotten.
+                self.older = dict(self)
+                self.clear()
+            self[word] = found
         return found
 
     def encode(self, text: str) -> np.ndarray:
         # A special token ends the text before it, so blanks in front of it are cut as at an end.
         parts = self.cut.split(text) if self.cut else [text]
-        words = self.words if self.rare.isdisjoint(text) else self.words_beside_rare
+        plain = text.isascii() or self.rare.isdisjoint(text)
+        words = self.words if plain else self.words_beside_rare
         packed = [
             array("I", [self.special[part]]).tobytes() if at % 2 else b"".join(map(self.__getitem__, words.findall(part)))
             for at, part in enumerate(parts)
@@ -113,6 +121,12 @@ class WordEncoder(dict):
         return np.frombuffer(b"".join(packed), np.uint32)
 
 
+@lru_cache(maxsize=1)
+def _word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of a worker, kept from one task to the next with the words it knows."""
+    return WordEncoder(tokenizer_json)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
     """Encode every text, add ``end_id`` to each, and write the ids packed under ``path``.
 
@@ -122,7 +136,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = _word_encoder(tokenizer_json)
         bits = bits_needed(max(encoder.tokenizer.get_vocab_size(), end_id + 1))
         file, position = TaskContext.get().partitionId(), 0
         schema = pa.schema(
