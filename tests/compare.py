@@ -10,7 +10,17 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("property_sales", "daily_outcomes", "daily_doses", "purchases", "products", "memberships")
+TABLES = (
+    "property_sales",
+    "owner_sales",
+    "daily_outcomes",
+    "daily_doses",
+    "outcome_reports",
+    "purchases",
+    "products",
+    "memberships",
+    "order_lines",
+)
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

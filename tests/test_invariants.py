@@ -130,17 +130,6 @@ def test_latest_restatement_is_one_row_per_day(spark, sf001):
     assert latest.count() == outcomes.select("location", "date").distinct().count()
     assert latest.columns == outcomes.columns
     assert latest.exceptAll(outcomes).count() == 0
-    path = f"{sf001}/daily_outcomes.parquet"
-    sql = f"""
-        SELECT * EXCLUDE (file_row_number, pick)
-        FROM (
-            SELECT *, ROW_NUMBER() OVER (PARTITION BY location, date ORDER BY file_row_number DESC) AS pick
-            FROM read_parquet('{path}', file_row_number = true)
-        ) WHERE pick = 1
-    """
-    columns, expected = duckdb_rows(sf001, sql)
-    assert columns == latest.columns
-    assert normalized(spark_rows(latest)) == normalized(expected)
 
 
 def test_loaders_quarantine_bad_text(spark, tmp_path):

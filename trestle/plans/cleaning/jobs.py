@@ -48,11 +48,11 @@ def standardize_sale_date(
 
 
 def fill_from_peers(
-    df: DataFrame, key: str = "ParcelID", col: str = "PropertyAddress"
+    df: DataFrame, key: str | list[str] = "ParcelID", col: str = "PropertyAddress"
 ) -> DataFrame:
     """Fill a NULL ``col`` with the smallest non-NULL ``col`` among rows of the same ``key``.
 
-    Rows keep their count and every other value; a row without a donor stays
+    ``key`` is a column or several; a NULL in one matches nothing. Rows keep their count and every other value; a row without a donor stays
     NULL. Only rows that need a value take part in the join.
     """
     donors = df.where(F.col(col).isNotNull()).groupBy(key).agg(F.min(col).alias("_donor"))

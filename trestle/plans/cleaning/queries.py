@@ -54,6 +54,11 @@ def fill_property_address(spark: SparkSession, root: str) -> DataFrame:
     return jobs.fill_from_peers(_sales(spark, root))
 
 
+def owner_address_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Sales with a missing owner address filled from the same owner's other sales of the parcel."""
+    return jobs.fill_from_peers(read_table(spark, root, "owner_sales"), ["ParcelID", "OwnerName"], "OwnerAddress")
+
+
 def split_property_address(spark: SparkSession, root: str) -> DataFrame:
     """Sales with the property address split at its first comma into street and city."""
     return jobs.split_property_address(_sales(spark, root))

@@ -203,6 +203,84 @@ def member_visit_gap(purchases: DataFrame, memberships: DataFrame) -> DataFrame:
     )
 
 
+def member_retention(purchases: DataFrame, memberships: DataFrame) -> DataFrame:
+    """How many members who joined in a month buy in each calendar month from then on.
+
+    A member joins on their earliest join_date, and purchases before it do not
+    count. Months in which no member of the group buys give no row.
+
+    Columns: join_month, months_since, members, active_members, retention.
+    """
+    joined = (
+        memberships.where(F.col("join_date").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min("join_date").alias("join_date"))
+        .withColumn("join_month", F.trunc("join_date", "month"))
+    )
+    # The last purchase of a month tells whether the month has one since joining.
+    bought = purchases.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.max("order_date").alias("last_day")
+    )
+    months = (F.year("month") - F.year("join_month")) * 12 + F.month("month") - F.month("join_month")
+    active = (
+        bought.join(joined, "customer_id")
+        .where(F.col("last_day") >= F.col("join_date"))
+        .groupBy("join_month", months.cast("int").alias("months_since"))
+        .agg(F.count("*").alias("active_members"))
+    )
+    groups = joined.groupBy("join_month").agg(F.count("*").alias("members"))
+    return active.join(groups, "join_month").select(
+        "join_month",
+        "months_since",
+        "members",
+        "active_members",
+        (F.col("active_members") / F.col("members")).alias("retention"),
+    )
+
+
+def items_bought_together(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every ordered pair of item names that some order holds, and how closely they go together.
+
+    An order holds a name or does not, however many of its lines have it. So an
+    order brings at most as many names as the menu has.
+
+    Columns: product_name, other_product, orders_together, support (share of all
+    orders with both), confidence (share of the orders with product_name that
+    hold the other too) and lift (confidence against the other's share of all).
+    """
+    orders = (
+        order_lines.join(products.select("product_id", "product_name"), "product_id")
+        .groupBy("order_id")
+        .agg(F.collect_set("product_name").alias("names"))
+    )
+    # With itself, a name is counted in all orders that hold it.
+    together = (
+        orders.select("names", F.explode("names").alias("product_name"))
+        .select("product_name", F.explode("names").alias("other_product"))
+        .groupBy("product_name", "other_product")
+        .agg(F.count("*").alias("orders_together"))
+    )
+    single = together.where(F.col("product_name") == F.col("other_product"))
+    own = single.select("product_name", F.col("orders_together").alias("own_orders"))
+    other = single.select("other_product", F.col("orders_together").alias("other_orders"))
+    total = orders.agg(F.count("*")).scalar()
+    return (
+        together.where(F.col("product_name") != F.col("other_product"))
+        .join(own, "product_name")
+        .join(other, "other_product")
+        .withColumn("all_orders", total)
+        .withColumn("confidence", F.col("orders_together") / F.col("own_orders"))
+        .select(
+            "product_name",
+            "other_product",
+            "orders_together",
+            (F.col("orders_together") / F.col("all_orders")).alias("support"),
+            "confidence",
+            (F.col("confidence") / (F.col("other_orders") / F.col("all_orders"))).alias("lift"),
+        )
+    )
+
+
 def spend_before_joining(
     purchases: DataFrame, products: DataFrame, memberships: DataFrame
 ) -> DataFrame:

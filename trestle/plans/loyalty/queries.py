@@ -75,6 +75,16 @@ def member_visit_gap(spark: SparkSession, root: str) -> DataFrame:
     return jobs.member_visit_gap(*_tables(spark, root, "purchases", "memberships"))
 
 
+def member_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's new members who still buy in each month after."""
+    return jobs.member_retention(*_tables(spark, root, "purchases", "memberships"))
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Item names that guests order together, with support, confidence and lift."""
+    return jobs.items_bought_together(*_tables(spark, root, "order_lines", "products"))
+
+
 def loyalty_points(spark: SparkSession, root: str) -> DataFrame:
     """Points of every customer: ten per unit of price, doubled for sushi."""
     return jobs.loyalty_points(*_tables(spark, root, "purchases", "products"))

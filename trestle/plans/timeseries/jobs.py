@@ -273,28 +273,111 @@ def location_summary(outcomes: DataFrame, doses: DataFrame) -> DataFrame:
     return peaks.join(coverage, "location", "left")
 
 
-def weekly_case_average(outcomes: DataFrame, days: int = 7) -> DataFrame:
-    """Per location and date: the day's new cases and deaths and their trailing ``days``-day average.
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """The latest report of each location and day, without its report columns.
 
-    The day's values sum all its location rows, repeats included. The average
-    is the sum over the calendar days from ``date - (days - 1)`` to ``date``
-    divided by ``days``, so missing days count as zero; NULL when the window
-    holds no value. Rows are first reduced to one per (location, date), so the
-    window holds at most one row per calendar day.
+    Of reports with the same time the one with the largest id counts. All values
+    are those of that one report, its NULLs included.
     """
-    per_day = location_level(outcomes).groupBy("location", "date").agg(
-        F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths")
+    values = [name for name in reports.columns if name not in ("report_id", "reported_at")]
+    latest = reports.groupBy("location", "date").agg(
+        F.max(F.struct("reported_at", "report_id", *values)).alias("_latest")
     )
+    return latest.select(*[F.col(f"_latest.{name}").alias(name) for name in values])
+
+
+def weekly_case_average(reports: DataFrame, days: int = 7) -> DataFrame:
+    """Per location and date: the day's new cases and deaths and their trailing ``days``-day average.
+
+    A day counts once, as last reported. The average is over those calendar days
+    from ``date - (days - 1)`` to ``date`` that have a value; NULL if none has.
+    """
     trailing = (
         Window.partitionBy("location")
         .orderBy(F.unix_date("date"))
         .rangeBetween(-(days - 1), Window.currentRow)
     )
-    return per_day.select(
+    return location_level(latest_reports(reports)).select(
         "location",
         "date",
         "new_cases",
         "new_deaths",
-        (F.sum("new_cases").over(trailing) / F.lit(float(days))).alias("new_cases_avg"),
-        (F.sum("new_deaths").over(trailing) / F.lit(float(days))).alias("new_deaths_avg"),
+        F.avg("new_cases").over(trailing).alias("new_cases_avg"),
+        F.avg("new_deaths").over(trailing).alias("new_deaths_avg"),
+    )
+
+
+def case_total_mismatches(reports: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """Days on which a location's cumulative cases disagree with its daily counts.
+
+    Each published total is compared with the one before it plus the new cases of
+    the days since. Where one of these days is missing or has no finite count,
+    nothing can be said and the day is left out. Differences below ``tolerance``
+    are none.
+
+    Columns: location, date, previous_date, reported_total, expected_total,
+    difference (reported minus expected).
+    """
+    by_day = Window.partitionBy("location").orderBy("date")
+    counted = F.when(F.abs("new_cases") < float("inf"), F.col("new_cases"))
+    days = latest_reports(reports).select("location", "date", _cases().alias("total"), counted.alias("new"))
+    # A stretch runs from the day after one total to the day of the next.
+    stretches = (
+        days.withColumn("stretch", F.count("total").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+        .groupBy("location", "stretch")
+        .agg(
+            F.max(F.when(F.col("total").isNotNull(), F.col("date"))).alias("date"),
+            F.max("total").alias("reported_total"),
+            F.sum("new").alias("added"),
+            F.count("new").alias("counted_days"),
+        )
+        .where(F.col("date").isNotNull())
+    )
+    compared = stretches.select(
+        "*",
+        F.lag("date").over(by_day).alias("previous_date"),
+        (F.lag("reported_total").over(by_day) + F.col("added")).alias("expected_total"),
+    ).where(F.col("counted_days") == F.datediff("date", "previous_date"))
+    difference = F.col("reported_total") - F.col("expected_total")
+    return compared.where(F.abs(difference) >= tolerance).select(
+        "location", "date", "previous_date", "reported_total", "expected_total", difference.alias("difference")
+    )
+
+
+def fatality_by_coverage(outcomes: DataFrame, doses: DataFrame, band: int = 10) -> DataFrame:
+    """Cases, deaths and their ratio by how far vaccination had come, in bands of ``band`` percent.
+
+    The coverage of an outcome row is its location's doses up to that day as a
+    percentage of its population. It can pass 100, since a person takes several
+    doses. Dose rows that were sent twice count once; outcome rows all count.
+    Rows without a continent or a finite, positive population are left out.
+
+    Columns: coverage_band (lower end), location_days, total_cases,
+    total_deaths, death_percentage.
+    """
+    population = F.col("population")
+    known = location_level(outcomes).where((population > 0) & (population < float("inf")))
+    days = known.groupBy("location", "date", "population").agg(
+        F.count("*").alias("rows"), F.sum("new_cases").alias("cases"), F.sum("new_deaths").alias("deaths")
+    )
+    given = (
+        doses.select("location", "date", _doses().alias("doses"))
+        .distinct()
+        .groupBy("location", "date")
+        .agg(F.sum("doses").alias("doses"))
+    )
+    so_far = Window.partitionBy("location").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.coalesce(F.sum("doses").over(so_far), F.lit(0)).cast("double")
+    covered = (
+        days.unionByName(given, allowMissingColumns=True)
+        .withColumn("total", total)
+        .where(F.col("rows").isNotNull())
+    )
+    # Multiplied before it is divided, so that a coverage on the edge of a band is exact.
+    lower_end = F.floor(F.col("total") * (100 / band) / population) * band
+    bands = covered.groupBy(lower_end.cast("bigint").alias("coverage_band")).agg(
+        F.sum("rows").alias("location_days"),
+        F.sum("cases").alias("total_cases"),
+        F.sum("deaths").alias("total_deaths"),
     )
+    return bands.withColumn("death_percentage", ratio_percent("total_deaths", "total_cases"))

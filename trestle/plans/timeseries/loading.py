@@ -55,26 +55,3 @@ def load_daily_doses(spark: SparkSession, path: str, target: str) -> Loaded:
     """Load raw daily doses from ``path`` with new_vaccinations as bigint."""
     raw = read_raw(spark, path, DAILY_DOSES)
     return load_counts(raw, ["new_vaccinations"], target)
-
-
-def latest_restatements(spark: SparkSession, path: str) -> DataFrame:
-    """One row per (location, date) of the outcomes at ``path``: the latest one received.
-
-    A day sent again, or restated with other numbers, arrives later in the
-    files. Arrival order is the file's modification time, then its path, then
-    the row's position in the file, all read from Spark's file metadata. The
-    pick is a partial max aggregate, so a heavily restated day never lands in
-    one task.
-    """
-    raw = read_raw(spark, path, DAILY_OUTCOMES)
-    arrival = F.struct(
-        F.col("_metadata.file_modification_time"),
-        F.col("_metadata.file_path"),
-        F.col("_metadata.row_index"),
-    )
-    columns = raw.columns
-    tagged = raw.select(
-        "location", "date", F.struct(arrival.alias("arrival"), F.struct(*columns).alias("row")).alias("_pick")
-    )
-    latest = tagged.groupBy("location", "date").agg(F.max("_pick").alias("_pick"))
-    return latest.select(*[F.col(f"_pick.row.{c}").alias(c) for c in columns])

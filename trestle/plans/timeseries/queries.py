@@ -112,8 +112,18 @@ def location_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_case_average(spark: SparkSession, root: str) -> DataFrame:
-    """Daily new cases and deaths per location with their trailing 7-day averages."""
-    return jobs.weekly_case_average(_outcomes(spark, root))
+    """Daily new cases and deaths per location, as last reported, with their trailing 7-day averages."""
+    return jobs.weekly_case_average(read_table(spark, root, "outcome_reports"))
+
+
+def reconcile_case_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a location's published case total disagrees with its daily counts."""
+    return jobs.case_total_mismatches(read_table(spark, root, "outcome_reports"))
+
+
+def fatality_by_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How deadly reported cases were at each tenth of vaccination coverage."""
+    return jobs.fatality_by_coverage(*_both(spark, root))
 
 
 def load_daily_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -129,5 +139,5 @@ def load_daily_doses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_restated_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """One outcome row per location and day, the latest one received."""
-    return loading.latest_restatements(spark, table_path(root, "daily_outcomes"))
+    """One outcome row per location and day, the latest one reported."""
+    return jobs.latest_reports(read_table(spark, root, "outcome_reports"))

@@ -47,6 +47,18 @@ DAILY_OUTCOMES = _schema(
     "total_cases string, new_cases double, total_deaths string, new_deaths double"
 )
 
+OUTCOME_REPORTS = T.StructType(
+    [*_schema("report_id bigint, reported_at timestamp_ntz").fields, *DAILY_OUTCOMES.fields]
+)
+
+OWNER_SALES = _schema(
+    "UniqueID bigint, ParcelID string, SaleDate timestamp_ntz, OwnerName string, OwnerAddress string"
+)
+
+ORDER_LINES = _schema(
+    "order_id bigint, line_no int, customer_id string, order_date date, product_id int"
+)
+
 DAILY_DOSES = _schema("location string, date date, new_vaccinations string")
 
 PURCHASES = _schema("customer_id string, order_date date, product_id int")
@@ -64,7 +76,10 @@ COVERAGE_STAGING = _schema(
 
 RAW_TABLES = {
     "property_sales": PROPERTY_SALES,
+    "owner_sales": OWNER_SALES,
     "daily_outcomes": DAILY_OUTCOMES,
+    "outcome_reports": OUTCOME_REPORTS,
+    "order_lines": ORDER_LINES,
     "daily_doses": DAILY_DOSES,
     "purchases": PURCHASES,
     "products": PRODUCTS,
