@@ -135,8 +135,8 @@ def test_versioned_table_compaction_keeps_the_same_rows(spark):
     )
 
 
-def test_spread_heavy_keys_gives_the_plain_join(spark):
-    from trestle.operators import heavy_keys, spread_heavy_keys
+def test_spread_keys_gives_the_plain_join(spark):
+    from trestle.operators import spread_keys
 
     rng = random.Random(11)
     # Made-up rows: key "hot" holds 40% of the large side.
@@ -146,9 +146,8 @@ def test_spread_heavy_keys_gives_the_plain_join(spark):
     small = spark.createDataFrame(
         [(rng.choice(["hot", "k1", "k2", "zz"]), j) for j in range(40)], "k string, j int"
     )
-    assert heavy_keys(large, "k", 0.2) == ["hot"]
     plain = small.join(large, "k").select("k", "j", "id")
-    s_small, s_large = spread_heavy_keys(small, large.withColumnRenamed("k", "lk"), "k", "lk", "id", 0.2, 8)
+    s_small, s_large = spread_keys(small, large.withColumnRenamed("k", "lk"), "id", 8)
     salted = s_small.join(
         s_large.withColumnRenamed("_salt", "_lsalt"),
         (F.col("k") == F.col("lk")) & (F.col("_salt") == F.col("_lsalt")),
@@ -157,12 +156,11 @@ def test_spread_heavy_keys_gives_the_plain_join(spark):
     assert s_large.where("lk = 'hot'").select("_salt").distinct().count() == 8
 
 
-def test_heavy_keys_refuses_unbounded_shares(spark):
+def test_spread_keys_needs_a_sub_key(spark):
     import pytest
 
-    from trestle.operators import heavy_keys
+    from trestle.operators import spread_keys
 
     df = spark.createDataFrame([("a",)], "k string")
-    for share in (0, 1, -0.5):
-        with pytest.raises(ValueError):
-            heavy_keys(df, "k", share)
+    with pytest.raises(ValueError):
+        spread_keys(df, df, "k", 0)

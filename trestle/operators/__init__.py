@@ -9,18 +9,17 @@ from trestle.operators.grouping import (
 )
 from trestle.operators.numbering import row_number_within
 from trestle.operators.running import running_pair_totals
-from trestle.operators.skew import heavy_keys, spread_heavy_keys
+from trestle.operators.skew import spread_keys
 from trestle.operators.versioned import VersionedTable
 
 __all__ = [
     "VersionedTable",
     "expand_counts",
     "first_per_group",
-    "heavy_keys",
     "keep_lowest_id",
     "row_number_within",
     "running_pair_totals",
-    "spread_heavy_keys",
+    "spread_keys",
     "top_ties",
     "value_counts",
 ]

@@ -1,14 +1,11 @@
-"""Splitting keys that hold a large share of a join's rows.
+"""Splitting join keys, so that no key's rows all go to one task.
 
 An equi-join sends every row of one key to one task. When a key holds, say, a
-third of a table, that task does a third of the work. Here the heavy keys are
-found first (those holding more than ``share`` of the rows, so at most
-``1 / share`` of them, a bounded list), the rows of the large side under those
-keys are spread over ``salts`` sub-keys by a hash of their id, and the rows of
-the small side under those keys are copied to every sub-key. Joining on
-(key, sub-key) then gives exactly the pairs of the plain join, each once, with
-a heavy key's work spread over ``salts`` tasks. Other keys keep sub-key 0 and
-are not copied.
+third of a table, that task does a third of the work. Where one side is small,
+each key can be split instead: the rows of the large side are spread over
+``salts`` sub-keys by a hash of their id, and each row of the small side is
+copied to every sub-key. Joining on (key, sub-key) gives exactly the pairs of the
+plain join, each once.
 """
 
 from __future__ import annotations
@@ -19,44 +16,13 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def heavy_keys(df: DataFrame, key: str, share: float) -> list:
-    """Non-NULL values of ``key`` holding more than ``share`` of the rows (at most 1/share).
-
-    NULL keys are left out: they never match an equi-join, so they need no split.
-    """
-    if not 0 < share < 1:
-        raise ValueError("share must lie strictly between 0 and 1, so the key list stays bounded")
-    total = df.count()
-    limit = max(1, int(total * share))
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    heavy = counts.where((F.col("_rows") > limit) & F.col(key).isNotNull()).select(key)
-    return [row[0] for row in heavy.collect()]
-
-
-def spread_heavy_keys(
-    small: DataFrame,
-    large: DataFrame,
-    key: str,
-    large_key: str,
-    large_id: str,
-    share: float = 0.001,
-    salts: int = 256,
-) -> tuple[DataFrame, DataFrame]:
+def spread_keys(small: DataFrame, large: DataFrame, large_id: str, salts: int) -> tuple[DataFrame, DataFrame]:
     """``small`` and ``large`` with a ``_salt`` column to join on together with the key.
 
-    ``key`` names the join key in ``small`` and ``large_key`` in ``large``;
-    ``large_id`` is a column of ``large`` whose hash spreads a heavy key's rows.
+    ``large_id`` is a column of ``large`` whose hash spreads the rows of a key.
     """
     if salts < 1:
         raise ValueError("salts must be at least 1")
-    heavy = heavy_keys(large.select(large_key), large_key, share)
-    if not heavy:
-        return small.withColumn(SALT, F.lit(0)), large.withColumn(SALT, F.lit(0))
-    is_heavy_small = F.col(key).isin(heavy)
-    copies = F.when(is_heavy_small, F.lit(salts - 1)).otherwise(F.lit(0))
-    small_salted = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), copies)))
+    copies = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     spread = F.pmod(F.xxhash64(F.col(large_id)), F.lit(salts)).cast("int")
-    large_salted = large.withColumn(
-        SALT, F.when(F.col(large_key).isin(heavy), spread).otherwise(F.lit(0))
-    )
-    return small_salted, large_salted
+    return small.withColumn(SALT, copies), large.withColumn(SALT, spread)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from trestle.functions import part_count, parts_from_right, recode, split_first
 from trestle.operators import keep_lowest_id, row_number_within, value_counts
-from trestle.operators.skew import SALT, spread_heavy_keys
+from trestle.operators.skew import SALT, spread_keys
 
 # The columns whose agreement makes two sale records repeats of one sale.
 DUPLICATE_KEYS = ("ParcelID", "PropertyAddress", "SalePrice", "SaleDate", "LegalReference")
@@ -52,8 +52,9 @@ def fill_from_peers(
 ) -> DataFrame:
     """Fill a NULL ``col`` with the smallest non-NULL ``col`` among rows of the same ``key``.
 
-    ``key`` is a column or several; a NULL in one matches nothing. Rows keep their count and every other value; a row without a donor stays
-    NULL. Only rows that need a value take part in the join.
+    ``key`` is a column or several; a NULL in one matches nothing. Rows keep
+    their count and every other value; a row without a donor stays NULL. Only
+    rows that need a value take part in the join.
     """
     donors = df.where(F.col(col).isNotNull()).groupBy(key).agg(F.min(col).alias("_donor"))
     missing = (
@@ -70,16 +71,14 @@ def fill_candidates(
     key: str = "ParcelID",
     row_id: str = "UniqueID",
     col: str = "PropertyAddress",
-    heavy_share: float = 0.001,
-    salts: int = 64,
+    salts: int = 16,
 ) -> DataFrame:
     """Every (row lacking ``col``, other row of the same ``key``) pair with the value it would get.
 
     Columns: the key and value of the row lacking one, peer_key, peer_value and
-    filled_value. Pairs repeat once per peer, as a preview of the fill. A key
-    holding more than ``heavy_share`` of the rows has its peers spread over
-    ``salts`` tasks (its few lacking rows are copied to each), so one huge
-    parcel does not become one huge task.
+    filled_value. Pairs repeat once per peer, as a preview of the fill. The peers
+    of each key are spread over ``salts`` tasks (the few lacking rows are copied
+    to each), so one huge parcel does not become one huge task.
     """
     lacking = df.where(F.col(col).isNull()).select(
         F.col(row_id).alias("_id"), F.col(key).alias(key), F.col(col).alias(col)
@@ -89,7 +88,7 @@ def fill_candidates(
         F.col(key).alias("peer_key"),
         F.col(col).alias("peer_value"),
     )
-    lacking, peers = spread_heavy_keys(lacking, peers, key, "peer_key", "_peer_id", heavy_share, salts)
+    lacking, peers = spread_keys(lacking, peers, "_peer_id", salts)
     peers = peers.withColumnRenamed(SALT, "_peer_salt")
     pairs = lacking.join(
         peers,
