@@ -208,6 +208,15 @@ def test_token_files(spark, texts):
         start += len(ids)
 
 
+def test_words_are_forgotten_and_learned_again(texts, monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 3)
+    source = tokenizer("byte_bpe_50k.json")
+    encoder, library = token_files.WordEncoder(source), Tokenizer.from_str(source)
+    for text in [text or "" for text in texts.values()] * 2:
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(encoder) <= 3 and len(encoder.older) <= 3
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packing(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 77, np.uint64).astype(np.uint32)
