@@ -88,6 +88,35 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+def test_filters_judge_each_row_of_missing_and_repeated_ids(spark):
+    rng = random.Random(4)
+    a, b, c, d, e, item = (words(rng, 60, 9000) for _ in range(6))
+    bad = "grubbelt grubbelor " * 20
+
+    def kept(job, rows, *more):
+        found = job(spark.createDataFrame(rows, "text string, doc_id long").repartition(3), *more)
+        assert found.columns == ["text", "doc_id"]
+        return sorted(map(tuple, found.collect()), key=str)
+
+    big = 2**60 + 1
+    rows = [(a, big), (a, None), (b, None), (c, 5), (c, 5), (c.upper(), 5), (d, 5), (d, 3), (e, None), (e, None), (e, None)]
+    assert kept(simhash.drop_near_duplicates, [*rows, (b + " ", 5)]) in (
+        sorted([(a, big), (b + " ", 5), (text, 5), (d, 3), (e, None)], key=str) for text in (c, c.upper())
+    )
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    half = len(item) // 2
+    clean = [(a, None), (b, 7), (item[:half], 8), (item[half:], 8), (None, None)]
+    dirty = [(f"{c} {item}", None), (item, 7), (item, 7)]
+    assert kept(contamination.drop_contaminated, clean + dirty, items) == sorted(clean, key=str)
+    pairs = contamination.contaminated(spark.createDataFrame(clean + dirty, "text string, doc_id long"), items).collect()
+    assert sorted((r.doc_id or 0, r.item_id) for r in pairs) == [(0, 1), (7, 1), (7, 1)]
+    learned = [(words(rng, 60) if i % 2 else bad + words(rng, 20), 100 + i) for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2 == 1) for _, i in learned], "doc_id long, good boolean")
+    good = [(words(rng, 60), i) for i in (None, None, 7)]
+    left = kept(quality.drop_low_quality, learned + good + [(bad, None), (bad, 7)], labels)
+    assert left == sorted([*learned[1::2], *good], key=str)
+
+
 def test_large_groups_are_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "GROUP_ROWS", 8)
     rng = random.Random(1)

@@ -33,6 +33,21 @@ def texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``positional``, with the own_id and the text_key of each row.
+
+    Rows that lack or share a doc_id are still told apart by their texts.
+    """
+    plain = positional(docs)
+    own_id, text = (plain[f"c{docs.columns.index(name)}"] for name in ("doc_id", "text"))
+    return plain.select("*", own_id.cast("bigint").alias("own_id"), text_key(text).alias("text_key"))
+
+
+def text_key(text: Column) -> Column:
+    """Half of the SHA-256 of a text, enough to tell all texts apart; a NULL text counts as empty."""
+    return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
+
+
 def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id occurs in ``ids``; NULL matches NULL."""
     return _by_id(docs, ids, "left_semi")

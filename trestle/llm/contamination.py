@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trestle.llm.columns import drop_ids, pick, texts
+from trestle.llm.columns import keyed, pick, text_key, texts
 from trestle.sources import new_target, write_new_table
 
 SHINGLE_WORDS = 5
@@ -39,22 +39,10 @@ def _joined(run: Column) -> Column:
     return F.array_join(run, " ")
 
 
-def contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    min_containment: float = MIN_CONTAINMENT,
+def _contaminated_texts(
+    docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_containment: float
 ) -> DataFrame:
-    """Pairs of a document and a benchmark item that it contains.
-
-    A document contains an item when it holds at least ``min_containment`` of
-    the item's distinct shingles. An item of fewer words than a shingle is one
-    shingle of all its words, which only a document of exactly those words
-    holds. Items and documents without words are never paired. Rows that repeat
-    an id are read as one document or item with all their shingles.
-
-    Columns: doc_id, item_id, item_shingles, shared_shingles, containment.
-    """
+    """Pairs of a text, as its ``text_key``, and a benchmark item that it contains."""
     spark = docs.sparkSession
     items = (
         pick(benchmark, "item_id", "text")
@@ -81,29 +69,55 @@ def contaminated(
         new_target(spark, "item-shingles"),
     )
 
-    read = texts(docs).select("doc_id", words(F.col("text")).alias("words"))
+    # Documents are looked up by a hash of their text; the key is made for those found.
+    read = texts(docs).select("text", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
     hashes = _over_shingles(F.col("words"), shingle_words, lambda run: F.xxhash64(_joined(run)))
     candidates = write_new_table(
-        read.select("doc_id", F.explode(hashes).alias("hash"))
+        read.select("text_hash", F.explode(hashes).alias("hash"))
         .join(kept, "hash", "left_semi")
-        .select("doc_id")
+        .select("text_hash")
         .distinct(),
         new_target(spark, "contamination-candidates"),
     )
-    own = candidates.select(F.col("doc_id").alias("candidate"))
     held = (
-        read.join(own, F.col("doc_id").eqNullSafe(F.col("candidate")), "left_semi")
-        .select("doc_id", F.explode(_over_shingles(F.col("words"), shingle_words, _joined)).alias("shingle"))
+        read.join(candidates, "text_hash", "left_semi")
+        .select(text_key(F.col("text")).alias("text_key"), "words")
+        .select("text_key", F.explode(_over_shingles(F.col("words"), shingle_words, _joined)).alias("shingle"))
         .join(item_rows, "shingle")
     )
-    return (
-        held.groupBy("doc_id", "item_id", "item_shingles")
+    found = (
+        held.groupBy("text_key", "item_id", "item_shingles")
         .agg(F.count_distinct("shingle").alias("shared_shingles"))
         .withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
         .where(F.col("containment") >= min_containment)
     )
+    return write_new_table(found, new_target(spark, "contaminated-texts"))
+
+
+def contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_containment: float = MIN_CONTAINMENT,
+) -> DataFrame:
+    """Pairs of a document and a benchmark item that it contains.
+
+    A document contains an item when it holds at least ``min_containment`` of
+    the item's distinct shingles. An item of fewer words than a shingle is one
+    shingle of all its words, which only a document of exactly those words
+    holds. Items and documents without words are never paired. Each row of
+    ``docs`` is a document of its own, whether or not its doc_id is missing or
+    repeated; rows that repeat an item_id are one item with all their shingles.
+
+    Columns: doc_id, item_id, item_shingles, shared_shingles, containment.
+    """
+    found = _contaminated_texts(docs, benchmark, shingle_words, min_containment)
+    own = texts(docs).select("doc_id", text_key(F.col("text")).alias("text_key"))
+    return own.join(found, "text_key").drop("text_key")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that contain a benchmark item, all columns unchanged."""
-    return drop_ids(docs, contaminated(docs, benchmark).select("doc_id").distinct())
+    found = _contaminated_texts(docs, benchmark, SHINGLE_WORDS, MIN_CONTAINMENT)
+    rows = keyed(docs)
+    return rows.join(found, "text_key", "left_anti").drop("own_id", "text_key").toDF(*docs.columns)

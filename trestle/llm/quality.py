@@ -8,7 +8,7 @@ with hinge loss is fitted on these features by dual coordinate descent.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trestle.llm.columns import drop_ids, keep_ids, texts
+from trestle.llm.columns import keep_ids, positional, texts
 
 #: n-grams of these lengths, each length hashed into a table of its own.
 LENGTHS, TABLE_BITS = (2, 3, 4), 15
@@ -155,6 +155,21 @@ def _training_rows(docs: DataFrame, labels: DataFrame, most: int) -> tuple[list[
     return [np.frombuffer(row.features, np.int32) for row in found], np.array([row.good for row in found], bool)
 
 
+def _scorer(model: LinearModel) -> Callable[[pd.Series], np.ndarray]:
+    """A function that scores texts."""
+    weights, squares = (model.weights * model.ratios).astype(np.float32), (model.ratios**2).astype(np.float32)
+
+    def scores(texts: pd.Series) -> np.ndarray:
+        margins = np.zeros(len(texts))
+        for i, text in enumerate(texts):
+            present = np.flatnonzero(ngram_flags(text))
+            size = float(squares[present].sum()) ** 0.5
+            margins[i] = weights[present].sum() / size if size else 0.0
+        return model.score(margins)
+
+    return scores
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, max_training: int = MAX_TRAINING) -> DataFrame:
     """How likely each document is a good one, from its text alone.
 
@@ -168,14 +183,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_training: int = MAX_T
     model = fit(*_training_rows(docs, labels, max_training))
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights, squares = (model.weights * model.ratios).astype(np.float32), (model.ratios**2).astype(np.float32)
+        scores = _scorer(model)
         for batch in batches:
-            margins = np.zeros(len(batch))
-            for i, text in enumerate(batch["text"]):
-                present = np.flatnonzero(ngram_flags(text))
-                size = float(squares[present].sum()) ** 0.5
-                margins[i] = weights[present].sum() / size if size else 0.0
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": model.score(margins)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": scores(batch["text"])})
 
     return texts(docs).mapInPandas(each, "doc_id bigint, score double")
 
@@ -183,7 +193,17 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_training: int = MAX_T
 def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5, max_training: int = MAX_TRAINING) -> DataFrame:
     """``docs`` without those that score under ``least``, all columns unchanged.
 
-    Rows of a repeated doc_id go together, if any of their texts scores too low.
+    Each row is judged by its own text, whether or not its doc_id is missing or
+    repeated.
     """
-    scores = quality_scores(docs, labels, max_training)
-    return drop_ids(docs, scores.where(F.col("score") < least).select("doc_id").distinct())
+    model = fit(*_training_rows(docs, labels, max_training))
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scores = _scorer(model)
+        for batch in batches:
+            yield pd.Series(scores(batch))
+
+    plain = positional(docs)
+    text = F.coalesce(plain[f"c{docs.columns.index('text')}"], F.lit(""))
+    return plain.where(score(text) >= least).toDF(*docs.columns)

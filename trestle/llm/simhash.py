@@ -19,10 +19,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trestle.llm.columns import drop_ids, texts
+from trestle.llm.columns import keyed, text_key, texts
 from trestle.llm.components import connected_components
 from trestle.sources import new_target, write_new_table
 
@@ -157,6 +157,20 @@ def fingerprint_links(marks: DataFrame, max_bits: int = 3) -> DataFrame:
     return dealt.repartition(*group).sortWithinPartitions(*group, "mark").mapInPandas(each, "u bigint, v bigint")
 
 
+def _first_of_groups(marks: DataFrame, order: Column, max_bits: int) -> DataFrame:
+    """For each distinct fingerprint (mark), the smallest ``order`` in its whole group (first)."""
+    links = write_new_table(fingerprint_links(marks, max_bits), new_target(marks.sparkSession, "fingerprint-links"))
+    roots = connected_components(links).select(F.col("node").alias("mark"), "component")
+    rooted = (
+        marks.groupBy("mark")
+        .agg(F.min(order).alias("lowest"))
+        .join(roots, "mark", "left")
+        .withColumn("component", F.coalesce("component", "mark"))
+    )
+    groups = rooted.groupBy("component").agg(F.min("lowest").alias("first"))
+    return rooted.join(groups, "component").select("mark", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The group of near duplicates of every document.
 
@@ -170,25 +184,39 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     """
     spark = docs.sparkSession
     marks = write_new_table(fingerprints(docs, shingle_words), new_target(spark, "fingerprints"))
-    links = write_new_table(fingerprint_links(marks, max_bits), new_target(spark, "fingerprint-links"))
-    roots = connected_components(links).select(F.col("node").alias("mark"), "component")
-    rooted = (
-        marks.groupBy("mark")
-        .agg(F.min("doc_id").alias("lowest"))
-        .join(roots, "mark", "left")
-        .withColumn("component", F.coalesce("component", "mark"))
-    )
-    groups = rooted.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    named = rooted.join(groups, "component").select("mark", "component_id")
+    named = _first_of_groups(marks, F.col("doc_id"), max_bits)
     return marks.join(named, "mark").select(
-        "doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the smallest doc_id.
+    """``docs`` with one row of each group of near duplicates: that of the smallest doc_id.
 
-    Rows without doc_id stay only where no row of their group has one.
+    A row without doc_id stays only where no row of its group has one. Where several
+    rows of a group share the smallest doc_id, or none has one, one of them stays.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    return drop_ids(docs, found.where("NOT doc_id <=> component_id").select("doc_id"))
+    spark = docs.sparkSession
+
+    @F.pandas_udf("bigint")
+    def mark(batch: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(text, shingle_words) for text in batch], np.uint64).view(np.int64))
+
+    marks = write_new_table(
+        texts(docs).select("doc_id", text_key(F.col("text")).alias("text_key"), mark("text").alias("mark")),
+        new_target(spark, "fingerprints"),
+    )
+    order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    # All that go, and those that stay but come several times, of which one is put back.
+    found = write_new_table(
+        marks.join(_first_of_groups(marks, order, max_bits), "mark")
+        .groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), stays.alias("stays"))
+        .count()
+        .where("NOT stays OR count > 1"),
+        new_target(spark, "near-duplicates"),
+    )
+    rows = keyed(docs)
+    same = F.col("own_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
+    one_each = rows.join(found.where("stays"), same, "left_semi").dropDuplicates(["own_id", "text_key"])
+    return rows.join(found, same, "left_anti").unionAll(one_each).drop("own_id", "text_key").toDF(*docs.columns)
