@@ -164,6 +164,13 @@ def test_contamination_finds_items_in_long_documents(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 10), (2, 10), (None, 10)}
 
 
+def test_short_items_are_found_in_longer_documents(spark):
+    rows = [(1, "He said: to be, or not! And left the room at once."), (2, "to be or maybe not to be"), (3, "我说今天天气很好啊,真的"), (4, "今天很好"), (5, "Eureka"), (6, "and then: eureka, he said to all")]
+    items = spark.createDataFrame([(10, "To be or not"), (11, "今天天气很好"), (12, "eureka"), (13, "天气")], "item_id long, text string")
+    found = contamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 10), (3, 11), (3, 13), (5, 12), (6, 12)}
+
+
 def test_url_rules(spark):
     rules = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/es/ok", "allow"), ("Example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"), ("org0/", "block")]
     urls = ["http://a.example.org/es/x?u=/en/1", "HTTP://EXAMPLE.ORG/en/12", "http://example.org/es/okay", "http://x.com/fr", "http://x.com/fr/", "http://com/de/#://", "http://example.org", "nothing", None, "://org/", "http://notexample.org/es/", "http://org0/a", "http://..org/", "http://x.org/" + "a/" * 3000]

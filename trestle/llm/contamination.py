@@ -20,11 +20,18 @@ from trestle.sources import new_target, write_new_table
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
+#: Scripts written without blanks between words: Thai to Myanmar, Khmer, Kana and Han.
+#: Ranges, as a look-up of each letter's script takes far longer.
+UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def words(text: Column) -> Column:
-    """Runs of letters and digits in lower case, so case and punctuation don't hide a copy."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    """Runs of letters and digits in lower case, so case and punctuation don't hide a copy.
+
+    In scripts that put no blanks between words, each letter is a word.
+    """
+    apart = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    return F.filter(F.split(F.lower(apart), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
 def _over_shingles(of: Column, size: int, each) -> Column:
@@ -35,6 +42,10 @@ def _over_shingles(of: Column, size: int, each) -> Column:
     )
 
 
+def _over_all_sizes(of: Column, sizes: list[int], each) -> Column:
+    return F.concat(*[_over_shingles(of, size, each) for size in sizes])
+
+
 def _joined(run: Column) -> Column:
     return F.array_join(run, " ")
 
@@ -44,10 +55,12 @@ def _contaminated_texts(
 ) -> DataFrame:
     """Pairs of a text, as its ``text_key``, and a benchmark item that it contains."""
     spark = docs.sparkSession
+    item_words = pick(benchmark, "item_id", "text").select("item_id", words(F.coalesce("text", F.lit(""))).alias("words"))
+    # An item shorter than a shingle is looked for in runs of its own number of words.
+    short = item_words.select(F.size("words").alias("n")).where(F.col("n").between(1, shingle_words - 1)).distinct()
+    sizes = [*sorted(row.n for row in short.collect()), shingle_words]
     items = (
-        pick(benchmark, "item_id", "text")
-        .withColumn("words", words(F.coalesce("text", F.lit(""))))
-        .select("item_id", F.explode(_over_shingles(F.col("words"), shingle_words, _joined)).alias("shingle"))
+        item_words.select("item_id", F.explode(_over_shingles(F.col("words"), shingle_words, _joined)).alias("shingle"))
         .distinct()
         .withColumn("hash", F.xxhash64("shingle"))
     )
@@ -71,7 +84,7 @@ def _contaminated_texts(
 
     # Documents are looked up by a hash of their text; the key is made for those found.
     read = texts(docs).select("text", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
-    hashes = _over_shingles(F.col("words"), shingle_words, lambda run: F.xxhash64(_joined(run)))
+    hashes = _over_all_sizes(F.col("words"), sizes, lambda run: F.xxhash64(_joined(run)))
     candidates = write_new_table(
         read.select("text_hash", F.explode(hashes).alias("hash"))
         .join(kept, "hash", "left_semi")
@@ -82,7 +95,7 @@ def _contaminated_texts(
     held = (
         read.join(candidates, "text_hash", "left_semi")
         .select(text_key(F.col("text")).alias("text_key"), "words")
-        .select("text_key", F.explode(_over_shingles(F.col("words"), shingle_words, _joined)).alias("shingle"))
+        .select("text_key", F.explode(_over_all_sizes(F.col("words"), sizes, _joined)).alias("shingle"))
         .join(item_rows, "shingle")
     )
     found = (
@@ -104,8 +117,7 @@ def contaminated(
 
     A document contains an item when it holds at least ``min_containment`` of
     the item's distinct shingles. An item of fewer words than a shingle is one
-    shingle of all its words, which only a document of exactly those words
-    holds. Items and documents without words are never paired. Each row of
+    shingle of all its words, found wherever a document has them in a row. Items and documents without words are never paired. Each row of
     ``docs`` is a document of its own, whether or not its doc_id is missing or
     repeated; rows that repeat an item_id are one item with all their shingles.
 
