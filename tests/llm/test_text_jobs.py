@@ -61,6 +61,14 @@ def test_exact_duplicates_with_repeated_and_missing_ids(spark):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == [(2, "a b"), (5, "c"), (9, None)]
 
 
+def test_exact_duplicates_give_a_row_for_each_row(spark):
+    rows = [(None, "a b"), (None, "a  b"), (None, "a b"), (4, "c"), (4, "c"), (None, "c"), (1, None)]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), block_chars=2).collect()
+    got = sorted((r.group_size, r.keep_id or 0, r.doc_id or 0, r.kept) for r in found)
+    assert [row[:3] for row in got] == [(1, 1, 1), (3, 0, 0), (3, 0, 0), (3, 0, 0), (3, 4, 0), (3, 4, 4), (3, 4, 4)]
+    assert [row[:2] for row in got if row[3]] == [(1, 1), (3, 0), (3, 4)]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -48,20 +48,23 @@ def _named(rows: DataFrame, parts: list[str], hash_bits: int) -> DataFrame:
 def document_names(
     docs: DataFrame, block_chars: int = BLOCK_CHARS, hash_bits: int = 64
 ) -> DataFrame:
-    """One row per (doc_id, text) with its collision-free name.
+    """One row per row of ``docs`` with the collision-free name of its text.
 
-    Runs of blanks count as one space. Columns: doc_id, digest (SHA-256 of that
-    text, binary), and the name: blocks, code, place. ``hash_bits`` shortens the
-    hash, which makes the numbering of shared hashes do more of the work.
+    Runs of blanks count as one space. Columns: row_key (a number of the row's
+    own), doc_id, digest (SHA-256 of that text, binary), and the name: blocks,
+    code, place. ``hash_bits`` shortens the hash, which makes the numbering of
+    shared hashes do more of the work.
     """
     spark = docs.sparkSession
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
     whole = (
         texts(docs)
+        .withColumn("row_key", F.monotonically_increasing_id())
         .withColumn("text", F.regexp_replace("text", BLANKS, " "))
         .withColumn("cut", F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(cut))
     )
     blocks = whole.select(
+        "row_key",
         "doc_id",
         F.unhex(F.sha2("text", 256)).alias("digest"),
         F.size("cut").cast("bigint").alias("blocks"),
@@ -71,13 +74,13 @@ def document_names(
     finished = []
     while True:
         level = write_new_table(level, new_target(spark, "block-names"))
-        finished.append(level.where("left = 1").select("doc_id", "digest", "blocks", "code", "place"))
+        finished.append(level.where("left = 1").select("row_key", "doc_id", "digest", "blocks", "code", "place"))
         rest = level.where("left > 1")
         if rest.isEmpty():
             break
         first, second = F.col("at") % 2 == 0, F.col("at") % 2 == 1
         pairs = rest.groupBy(
-            "doc_id", "digest", "blocks", "left", F.floor(F.col("at") / 2).alias("pair")
+            "row_key", "doc_id", "digest", "blocks", "left", F.floor(F.col("at") / 2).alias("pair")
         ).agg(
             F.min(F.when(first, F.col("code"))).alias("code_1"),
             F.min(F.when(first, F.col("place"))).alias("place_1"),
@@ -85,6 +88,7 @@ def document_names(
             F.coalesce(F.min(F.when(second, F.col("place"))), F.lit(-1)).alias("place_2"),
         )
         level = _named(pairs, ["code_1", "place_1", "code_2", "place_2"], hash_bits).select(
+            "row_key",
             "doc_id",
             "digest",
             "blocks",
@@ -96,7 +100,7 @@ def document_names(
     names = finished[0]
     for more in finished[1:]:
         names = names.unionByName(more)
-    return names.distinct()
+    return names
 
 
 def exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -104,23 +108,26 @@ def exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFra
 
     Texts are equal when they are identical after replacing each run of blanks
     by one space; a NULL text is empty, and empty texts equal each other. The
-    smallest doc_id of equal texts stays. Rows that repeat both doc_id and text
-    are one document. A NULL doc_id loses to any other.
+    smallest doc_id of equal texts stays, and a NULL doc_id loses to any other.
+    Where several rows of equal texts share that doc_id, or none has one, one of
+    them stays.
 
-    Columns: doc_id, keep_id, group_size, kept, text_sha256.
+    Columns: doc_id, keep_id, group_size (in rows), kept, text_sha256; one row per
+    row of ``docs``.
     """
     names = write_new_table(
         document_names(docs, block_chars), new_target(docs.sparkSession, "document-names")
     )
     name = ["blocks", "code", "place"]
     groups = names.groupBy(*name).agg(
-        F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")).alias("first"),
+        F.count("*").alias("group_size"),
     )
     return names.join(groups, name).select(
         "doc_id",
-        "keep_id",
+        F.col("first.doc_id").alias("keep_id"),
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        (F.col("row_key") == F.col("first.row_key")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
