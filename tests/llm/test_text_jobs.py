@@ -254,11 +254,22 @@ def test_token_files(spark, texts):
 
 def test_words_are_forgotten_and_learned_again(texts, monkeypatch):
     monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 3)
+    monkeypatch.setattr(token_files, "REMEMBERED_PIECES", 2)
     source = tokenizer("byte_bpe_50k.json")
     encoder, library = token_files.WordEncoder(source), Tokenizer.from_str(source)
     for text in [text or "" for text in texts.values()] * 2:
         assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
-    assert len(encoder) <= 3 and len(encoder.older) <= 3
+    assert len(encoder) <= 3 and len(encoder.older) <= 3 and len(encoder.pieces) <= 2
+
+
+def test_words_are_cut_as_by_the_library_around_any_blanks():
+    source = tokenizer("byte_bpe_50k.json")
+    encoder, library = token_files.WordEncoder(source), Tokenizer.from_str(source)
+    rng = random.Random(1)
+    pieces = [" ", " ", "  ", "\n", "\t", "a", "b", "'s", "1", "½", ".", "é", "\xa0", "\x1c", "<|endoftext|>"]
+    for _ in range(4000):
+        text = "".join(rng.choices(pieces, k=rng.randrange(14)))
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])

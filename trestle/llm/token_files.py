@@ -27,8 +27,9 @@ from trestle.llm.bpe import byte_alphabet
 from trestle.llm.columns import WHITE_SPACE, texts
 
 BLOCK_IDS = 1 << 16
-#: Words of which the ids are remembered in each worker (twice as many at most), and their length.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 300_000, 64
+#: Words (twice as many at most) and pieces between blanks of which the ids are
+#: remembered in each worker, and their length.
+REMEMBERED_WORDS, REMEMBERED_PIECES, REMEMBERED_CHARS = 400_000, 800_000, 64
 BLOCKS = (
     "file int, first_position bigint, bits int, n_ids bigint, "
     "doc_ids array<bigint>, offsets array<bigint>, data binary"
@@ -78,12 +79,14 @@ class WordEncoder(dict):
     """Ids of texts from a byte-level ``tokenizers`` file.
 
     As a dictionary it remembers the packed ids of words, since they repeat. Each
-    new word is merged by the library.
+    new word is merged by the library. ``pieces`` does the same for all that
+    stands between two blanks, so that most text is never cut into words.
     """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.older: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -112,14 +115,35 @@ class WordEncoder(dict):
     def encode(self, text: str) -> np.ndarray:
         # A special token ends the text before it, so blanks in front of it are cut as at an end.
         parts = self.cut.split(text) if self.cut else [text]
-        plain = text.isascii() or self.rare.isdisjoint(text)
-        words = self.words if plain else self.words_beside_rare
         packed = [
-            array("I", [self.special[part]]).tobytes() if at % 2 else b"".join(map(self.__getitem__, words.findall(part)))
+            array("I", [self.special[part]]).tobytes() if at % 2 else self._by_pieces(part)
             for at, part in enumerate(parts)
         ]
         return np.frombuffer(b"".join(packed), np.uint32)
 
+    def _by_pieces(self, text: str) -> bytes:
+        """Packed ids of a text without special tokens, looked up by what stands between its blanks."""
+        pieces = text.split(" ")
+        found = list(map(self.pieces.get, pieces))
+        # The first has no blank before it, which makes other words of it.
+        found[0] = self._by_words(pieces[0])
+        for at in [at for at, ids in enumerate(found) if ids is None]:
+            piece = pieces[at]
+            if not piece or piece[0].isspace():
+                # A blank beside other white space belongs to that, not to the word after it.
+                return self._by_words(text)
+            found[at] = ids = self._by_words(" " + piece)
+            if len(piece) <= REMEMBERED_CHARS:
+                if len(self.pieces) >= REMEMBERED_PIECES:
+                    self.pieces.clear()
+                self.pieces[piece] = ids
+        return b"".join(found)
+
+    def _by_words(self, text: str) -> bytes:
+        plain = text.isascii() or self.rare.isdisjoint(text)
+        words = self.words if plain else self.words_beside_rare
+        return b"".join(map(self.__getitem__, words.findall(text)))
+
 
 @lru_cache(maxsize=1)
 def _word_encoder(tokenizer_json: str) -> WordEncoder:
@@ -174,22 +198,28 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     )
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The blocks under ``path``, each with ``start``: the number of ids in all blocks before it."""
-    blocks = spark.read.schema(BLOCKS).parquet(path)
-    # One row per file: its length, and by a running sum where it starts.
+def _file_starts(blocks: DataFrame) -> DataFrame:
+    """One row per file: ``file_start``, the number of ids in all files before it."""
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = (
+    return (
         blocks.groupBy("file")
         .agg(F.sum("n_ids").alias("length"))
         .select("file", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("file_start"))
     )
-    return blocks.join(files, "file").withColumn("start", F.col("file_start") + F.col("first_position"))
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """The blocks under ``path``, each with ``start``: the number of ids in all blocks before it."""
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    return blocks.join(_file_starts(blocks), "file").withColumn("start", F.col("file_start") + F.col("first_position"))
 
 
 def token_file_index(spark: SparkSession, path: str) -> DataFrame:
     """What the files under ``path`` hold for each document, with a checksum of its ids.
 
+    One row per row of the documents that were written, also where a doc_id is
+    missing or repeated; no rows for files of an empty table.
+
     Columns: doc_id, start (number of ids in all documents before), n_tokens,
     ids_crc32 (of the ids as little-endian unsigned 32-bit integers).
     """
@@ -201,11 +231,15 @@ def token_file_index(spark: SparkSession, path: str) -> DataFrame:
                 begins = np.array(row["offsets"], np.int64)
                 ends = np.append(begins[1:], row["n_ids"])
                 checks = [zlib.crc32(ids[a:b]) for a, b in zip(begins.tolist(), ends.tolist())]
-                columns = [row["doc_ids"], row["start"] + begins, ends - begins, checks]
+                files = np.full(len(begins), row["file"])
+                columns = [row["doc_ids"], row["first_position"] + begins, ends - begins, checks, files]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, pa.int64()) for column in columns],
-                    names=["doc_id", "start", "n_tokens", "ids_crc32"],
+                    names=["doc_id", "place", "n_tokens", "ids_crc32", "file"],
                 )
 
-    blocks = read_token_files(spark, path).select("start", "bits", "n_ids", "doc_ids", "offsets", "data")
-    return blocks.mapInArrow(each, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    held = blocks.mapInArrow(each, "doc_id bigint, place bigint, n_tokens bigint, ids_crc32 bigint, file bigint")
+    return held.join(_file_starts(blocks), "file").select(
+        "doc_id", (F.col("file_start") + F.col("place")).alias("start"), "n_tokens", "ids_crc32"
+    )
