@@ -8,13 +8,19 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trestle.llm import bpe, contamination, exact_dedup, quality, simhash, substrings, token_files, toxicity, url_rules
+from trestle.llm import (
+    bpe, contamination, exact_dedup, packing, phrases, quality, simhash, substrings, token_files, toxicity, url_rules,
+    vector_codes,
+)
 from trestle.llm.columns import pick
 from trestle.sources import new_target, table_path
 
 #: Id that ends each document in token files.
 END_ID = 2
 
+#: Id that ends each document in packed sequences, and the tokens that a sequence holds.
+PACKED_END_ID, SEQUENCE_TOKENS = 0, 2048
+
 #: Host and path prefixes of pages to take or leave.
 URL_RULES = [
     ("org/", "allow"),
@@ -59,6 +65,14 @@ def packed_token_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_files.token_file_index(spark, path)
 
 
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack all documents into training sequences; where each piece of a document lies."""
+    pieces = packing.pack_documents(
+        _table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), PACKED_END_ID, SEQUENCE_TOKENS
+    )
+    return pieces.drop("ids")
+
+
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, with checksums of the ids and of the decoded text."""
     encoded = bpe.encode_documents(_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"), as_symbols=True)
@@ -111,3 +125,21 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one holds, as counts and a checksum."""
     cut = substrings.remove_repeats(_table(spark, sf_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The code of every embedding, with its error and that of all embeddings of the same label."""
+    codes, codebooks = vector_codes.compress_vectors(_table(spark, sf_dir, "embeddings"), carry=["label"])
+    by_label = codes.groupBy(F.col("label").alias("own_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("own_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )
+
+
+def collocated_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(_table(spark, sf_dir, "documents"))

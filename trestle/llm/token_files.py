@@ -146,7 +146,7 @@ class WordEncoder(dict):
 
 
 @lru_cache(maxsize=1)
-def _word_encoder(tokenizer_json: str) -> WordEncoder:
+def word_encoder(tokenizer_json: str) -> WordEncoder:
     """The encoder of a worker, kept from one task to the next with the words it knows."""
     return WordEncoder(tokenizer_json)
 
@@ -160,7 +160,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _word_encoder(tokenizer_json)
+        encoder = word_encoder(tokenizer_json)
         bits = bits_needed(max(encoder.tokenizer.get_vocab_size(), end_id + 1))
         file, position = TaskContext.get().partitionId(), 0
         schema = pa.schema(
