@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from trestle.plans.cleaning import jobs as cleaning
 from trestle.plans.loyalty import jobs as loyalty
@@ -202,6 +203,13 @@ def test_daily_and_grand_totals(daily):
         (D(2021, 3, 2), 1000.0, 10.0, 1.0),
         (D(2021, 3, 3), 100.0, 16.0, 16.0),
     ]
+    south = F.when(F.col("location") == "Birch", "South").otherwise(F.col("continent"))
+    assert {tuple(r) for r in series.continent_daily_totals(o.withColumn("continent", south)).collect()} == {
+        ("North", D(2021, 3, 1), 0.0, 0.0, None),
+        ("North", D(2021, 3, 2), 900.0, 9.0, 1.0),
+        ("North", D(2021, 3, 3), 100.0, 16.0, 16.0),
+        ("South", D(2021, 3, 2), 100.0, 1.0, 1.0),
+    }
     (grand,) = series.grand_totals(o).collect()
     assert (grand.total_cases, grand.total_deaths) == (1100.0, 26.0)
     assert grand.death_percentage == pytest.approx(2.3636, abs=1e-4)

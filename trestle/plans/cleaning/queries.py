@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trestle.plans.cleaning import jobs
+from trestle.plans.cleaning import jobs, owner_matching, price_index
 from trestle.sources import new_target, read_table, write_new_table
 
 
@@ -107,3 +107,13 @@ def sorted_sales_by_parcel(spark: SparkSession, root: str) -> DataFrame:
 def land_use_profile(spark: SparkSession, root: str) -> DataFrame:
     """Each land-use class with case and blanks folded, its sales and raw spellings."""
     return jobs.land_use_profile(_sales(spark, root))
+
+
+def repeat_sales_index(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly property prices by the growth between sales of the same parcel."""
+    return price_index.repeat_sales_index(_standardized_and_filled(spark, root))
+
+
+def matched_owner_names(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of owner names that probably are spellings of one owner."""
+    return owner_matching.matched_owner_names(read_table(spark, root, "owner_sales"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trestle.plans.loyalty import jobs
+from trestle.plans.loyalty import jobs, segments
 from trestle.sources import new_target, read_table, write_new_table
 
 
@@ -111,3 +111,13 @@ def loyalty_case_study(spark: SparkSession, root: str) -> DataFrame:
         jobs.compact_purchases(purchases), new_target(spark, "compact_purchases")
     )
     return jobs.loyalty_case_study(compact, products, memberships)
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer scored by how recently, how often and for how much they buy."""
+    return segments.customer_segments(*_tables(spark, root, "purchases", "products"))
+
+
+def member_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of members still buying after each number of days since they joined."""
+    return segments.member_survival(*_tables(spark, root, "purchases", "memberships"))

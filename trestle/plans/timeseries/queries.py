@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trestle.plans.timeseries import jobs, loading
+from trestle.plans.timeseries import jobs, lasting_view, loading, nowcast
 from trestle.sources import new_target, read_table, table_path
 
 
@@ -141,3 +141,14 @@ def load_daily_doses(spark: SparkSession, root: str) -> DataFrame:
 def latest_restated_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """One outcome row per location and day, the latest one reported."""
     return jobs.latest_reports(read_table(spark, root, "outcome_reports"))
+
+
+def lasting_coverage_view(spark: SparkSession, root: str) -> DataFrame:
+    """Running doses stored as a lasting view, as another session reads it by name."""
+    lasting_view.store_coverage_view(spark, root)
+    return spark.newSession().table(lasting_view.LASTING_VIEW)
+
+
+def case_nowcast(spark: SparkSession, root: str) -> DataFrame:
+    """Cases known of each day, and the number expected once late reports are in."""
+    return nowcast.case_nowcast(read_table(spark, root, "outcome_reports"))

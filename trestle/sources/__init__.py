@@ -19,8 +19,10 @@ from trestle.sources.tables import (
     read_raw,
     read_table,
     stage_table,
+    store_view,
     stream_path,
     table_path,
+    table_statement,
     work_dir,
     write_new_table,
 )
@@ -42,8 +44,10 @@ __all__ = [
     "read_table",
     "schema_of",
     "stage_table",
+    "store_view",
     "stream_path",
     "table_path",
+    "table_statement",
     "work_dir",
     "write_new_table",
 ]

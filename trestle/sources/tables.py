@@ -25,6 +25,15 @@ def table_path(root: str | os.PathLike, name: str) -> str:
     return f"{os.fspath(root).rstrip('/')}/{name}.parquet"
 
 
+def _raw_names(spark: SparkSession, path: str, schema: T.StructType) -> dict[str, str]:
+    """The file's own spelling of each declared column, matched without surrounding blanks."""
+    by_clean = {name.strip(): name for name in spark.read.parquet(path).columns}
+    missing = [field.name for field in schema.fields if field.name not in by_clean]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return by_clean
+
+
 def read_raw(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table with a declared schema, stripping blanks from column names.
 
@@ -32,11 +41,7 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     matched to the declared ones after stripping, read under their raw spelling
     with the declared types, then renamed to the stripped names.
     """
-    raw_names = spark.read.parquet(path).columns
-    by_clean = {name.strip(): name for name in raw_names}
-    missing = [field.name for field in schema.fields if field.name not in by_clean]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    by_clean = _raw_names(spark, path, schema)
     fields = [
         T.StructField(by_clean[field.name], field.dataType, True)
         for field in schema.fields
@@ -128,6 +133,31 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def table_statement(spark: SparkSession, path: str, schema: T.StructType) -> str:
+    """SQL that reads what :func:`read_raw` reads, for use inside a stored view."""
+    by_clean = _raw_names(spark, path, schema)
+    fields = [
+        f"CAST({_quoted(by_clean[field.name])} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
+        for field in schema.fields
+    ]
+    return f"SELECT {', '.join(fields)} FROM parquet.{_quoted(path)}"
+
+
+def store_view(spark: SparkSession, name: str, statement: str) -> None:
+    """Store ``statement`` in the catalog as view ``name``, replacing an older view of that name.
+
+    Unlike :func:`publish_view`, the view outlives the session: any session that
+    uses the same catalog reads it by name, and its rows are computed on each read.
+    With a metastore that includes later applications. A session without one
+    shares its catalog with the other sessions of its application only.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(name)} AS {statement}")
+
+
 def stream_path(path: str) -> str:
     """Glob under which a file stream finds table ``path``, be it one file or a folder.
 
