@@ -146,8 +146,9 @@ def test_chain_is_one_component(spark):
     assert got == {**{i: 0 for i in range(41)}, 80: 80, 90: 80}
 
 
-@pytest.mark.parametrize("length", [3, 13, 30])
-def test_repeated_passages(docs, texts, length):
+@pytest.mark.parametrize("length,part_bytes", [(3, 1 << 25), (13, 1 << 25), (13, 999), (30, 999)])
+def test_repeated_passages(docs, texts, monkeypatch, length, part_bytes):
+    monkeypatch.setattr(substrings, "PART_BYTES", part_bytes)
     held = {i: re.findall(r"[^\x20\x09-\x0D]+", text or "") for i, text in texts.items()}
     first = {}
     for i in sorted(held):
@@ -160,6 +161,25 @@ def test_repeated_passages(docs, texts, length):
         assert (row.n_words, row.n_removed) == (len(own), len(cut))
 
 
+def test_windows_of_equal_code_are_told_apart(spark, monkeypatch):
+    """With only 8 different codes nearly all windows clash, and only true repeats may go."""
+    mixed = substrings.window_codes
+    monkeypatch.setattr(substrings, "window_codes", lambda codes, length: mixed(codes, length) & np.uint64(7))
+    monkeypatch.setattr(substrings, "window_checks", lambda codes, length: mixed(codes, length))
+    codes = [np.arange(start, start + 40, dtype=np.uint64) for start in (0, 100, 110, 0)]
+    held = [substrings._distinct(own, 13, None, True) for own in codes[:1] * 2]
+    asked = substrings._ask([1, 2], held, True, 4)
+    assert set(np.frombuffer(b"".join(asked[asked["settled"]]["owners"]), np.int64)) == {2}
+    apart = [substrings._distinct(own, 13, None, True) for own in codes[:2]]
+    assert not substrings._ask([1, 2], apart, True, 4)["settled"].any()
+
+
+def test_document_parts_are_even_for_any_ids():
+    for step in (1, 64, 97):
+        ids = np.arange(-5000, 5000) * step
+        assert np.bincount(substrings.document_part(ids, 64), minlength=64).max() < 250
+
+
 def test_contamination_finds_items_in_long_documents(spark):
     rng = random.Random(2)
     item = words(rng, 40, 9000)
@@ -231,6 +251,37 @@ def test_word_bpe_equals_the_library(spark, texts):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_word_bpe_cuts_every_character_as_the_library():
+    source = tokenizer("word_bpe_49k.json")
+    word_bpe, library = bpe.WordBpe(source), Tokenizer.from_str(source)
+    for start in range(0, 0x30000, 0x400):
+        # Surrogates are no characters.
+        text = " ".join(f"a{chr(code)}b" for code in range(start, start + 0x400) if not 0xD800 <= code < 0xE000)
+        assert [i for run in word_bpe.encode(text) for i in run] == library.encode(text, add_special_tokens=False).ids, hex(start)
+
+
+def test_tokens_stream_before_a_word_ends():
+    word_bpe = bpe.WordBpe(tokenizer("word_bpe_49k.json"))
+    rng = random.Random(6)
+    merges = word_bpe.merges
+    for _ in range(30):
+        word = "".join(rng.choices(["the", "an", "in", "s", "q", "ing", "aaaa"], k=rng.randrange(1, 900))).encode()
+        read = 0
+
+        def symbols():
+            nonlocal read
+            for byte in word:
+                read += 1
+                yield word_bpe.inner[byte]
+
+        tokens, written = [], 0
+        for token in merges.stream(symbols()):
+            assert read - written <= 4 * merges.lookahead
+            tokens.append(token)
+            written += merges.lengths[token]
+        assert tokens == merges.merge([word_bpe.inner[byte] for byte in word])
+
+
 def test_decoder_keeps_unfinished_characters():
     word_bpe = bpe.WordBpe(tokenizer("word_bpe_49k.json"))
     ids = [i for run in word_bpe.encode("日本 <|endoftext|> Été") for i in run]

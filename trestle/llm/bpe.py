@@ -14,20 +14,20 @@ import codecs
 import heapq
 import json
 import re
-import unicodedata
+import sys
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from trestle.llm.columns import WHITE_SPACE, texts
 
 #: Characters of text looked at together, words of which the ids are remembered,
 #: and ids that are returned to Spark in one batch.
-SEGMENT_CHARS, REMEMBERED_WORDS, BATCH_IDS = 1 << 16, 300_000, 1 << 20
+SEGMENT_CHARS, REMEMBERED_WORDS, BATCH_IDS = 1 << 16, 600_000, 1 << 20
 
 
 def byte_alphabet() -> list[str]:
@@ -41,6 +41,34 @@ def byte_alphabet() -> list[str]:
     return [chr(byte if byte in printable else next(others)) for byte in range(256)]
 
 
+@lru_cache
+def character_class(name: str) -> str:
+    """All characters of a Unicode class such as ``L``, as ranges for a regular expression.
+
+    The ``tokenizers`` library is asked, since each version of Unicode adds letters
+    and other packages may know more or fewer of them.
+    """
+    from tokenizers import Regex
+    from tokenizers.pre_tokenizers import Split
+
+    # Of all characters in order, what remains are the unbroken ranges of the class.
+    everything = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
+    ranges = Split(Regex(rf"\p{{{name}}}+"), "removed", invert=True).pre_tokenize_str(everything)
+    return "".join(f"\\U{ord(held[0]):08x}-\\U{ord(held[-1]):08x}" for held, _ in ranges)
+
+
+def word_pattern(tokenizer_json: str) -> str:
+    """The regular expression by which a ``tokenizers`` file cuts text into words.
+
+    Its Unicode classes, which stand inside brackets, are spelled out.
+    """
+    split = next(part for part in json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"] if part["type"] == "Split")
+    cut = split["pattern"]["Regex"].replace(r"\s", WHITE_SPACE)
+    for name in "LN":
+        cut = cut.replace(rf"\p{{{name}}}", character_class(name))
+    return cut
+
+
 class MergeList:
     """The merges of a vocabulary, as pairs of token ids in order of priority."""
 
@@ -104,22 +132,24 @@ class MergeList:
         return [token for token in tokens if token >= 0]
 
     def stream(self, symbols: Iterable[int]) -> Iterator[int]:
-        """Tokens of a stream of symbols, each emitted as soon as it is stable."""
-        held: list[int] = []
-        window = max(2 * self.lookahead, 256)
-        for symbol in symbols:
-            held.append(symbol)
-            if len(held) < window:
-                continue
+        """Tokens of a stream of symbols, emitted once no later symbol can change them.
+
+        What is held grows to twice the lookahead, so each look settles about half of it.
+        """
+        symbols = iter(symbols)
+        window = 2 * self.lookahead + 1
+        held = list(islice(symbols, window))
+        while len(held) == window:
             end = 0
             for token in self.merge(held):
                 if end + self.lengths[token] + self.lookahead > len(held):
                     break
                 end += self.lengths[token]
                 yield token
-            held = held[end:]
             if not end:
                 window += self.lookahead + 1
+            held = held[end:]
+            held += islice(symbols, window - len(held))
         yield from self.merge(held)
 
 
@@ -131,8 +161,12 @@ class WordBpe:
     recognized where their strings occur in the text.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, words: str | None = None):
+        """``words`` is what ``word_pattern`` gives for the file, if that is known already."""
+        from tokenizers import Tokenizer
+
         spec = json.loads(tokenizer_json)
+        self.normalize = Tokenizer.from_str(tokenizer_json).normalizer.normalize_str
         model = spec["model"]
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -144,8 +178,7 @@ class WordBpe:
         lengths = {number: len(name.removesuffix(suffix)) for name, number in vocab.items()}
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.merges = MergeList([(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs], lengths)
-        split = next(part for part in spec["pre_tokenizer"]["pretokenizers"] if part["type"] == "Split")
-        self.word = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+        self.word = re.compile(words or word_pattern(tokenizer_json))
         self.blank, self.unbroken = re.compile(f"[{WHITE_SPACE}]"), re.compile(f"[^{WHITE_SPACE}]+")
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.known = _Words(self)
@@ -168,8 +201,7 @@ class WordBpe:
                 yield (self.special[part],)
                 continue
             for segment in self._segments(part):
-                # Lower case letter by letter: a sigma at the end of a word is no special case.
-                plain = unicodedata.normalize("NFC", segment).replace("Σ", "σ").lower()
+                plain = segment.lower() if segment.isascii() else self.normalize(segment)
                 yield chain.from_iterable(map(self.known.__getitem__, self.unbroken.findall(plain)))
 
     def encode_unbroken(self, text: str) -> tuple[int, ...]:
@@ -179,7 +211,7 @@ class WordBpe:
     def encode_word(self, word: str) -> tuple[int, ...]:
         data = word.encode("utf-8", "replace")
         symbols = chain(map(self.inner.__getitem__, data[:-1]), (self.final[data[-1]],))
-        return tuple(self.merges.stream(symbols) if len(data) > 64 else self.merges.merge(symbols))
+        return tuple(self.merges.stream(symbols))
 
     def decoder(self, as_symbols: bool = False) -> Decoder:
         """A decoder to text, or to the vocabulary's own symbols with a blank between tokens.
@@ -247,16 +279,24 @@ class Decoder:
         return rest
 
 
+@lru_cache(maxsize=1)
+def _worker_bpe(tokenizer_json: str, words: str) -> WordBpe:
+    """The tokenizer of a worker, kept from one task to the next with the words it knows."""
+    return WordBpe(tokenizer_json, words)
+
+
 def encode_documents(docs: DataFrame, tokenizer_json: str, as_symbols: bool = False) -> DataFrame:
     """Token ids of every document and the text that they decode to.
 
     ``tokenizer_json`` is the content of a word-level BPE file; ``as_symbols`` is
     that of ``WordBpe.decoder``. A NULL text is empty and gives no ids. One row
-    per row of ``docs``. Columns: doc_id, token_ids, decoded.
+    per row of ``docs``, none for an empty table. Columns: doc_id, token_ids, decoded.
     """
 
+    words = word_pattern(tokenizer_json)
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = WordBpe(tokenizer_json)
+        bpe = _worker_bpe(tokenizer_json, words)
         decoder = bpe.decoder(as_symbols)
         for batch in batches:
             start, ends, runs, decoded = 0, [0], [], []

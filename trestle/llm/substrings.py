@@ -7,8 +7,10 @@ length it is enough to look up one window inside each longer one: the one with
 the smallest hash, which is the same wherever the longer one occurs.
 
 Windows travel as hashes, packed by ranges of the hash. Each batch of documents
-asks about a window once, however many of its documents hold it, so a passage
-that very many documents share does not gather in one place.
+asks about a window once, however many of its documents hold it. What it can answer
+itself goes straight to the documents, so a passage that very many documents share
+does not gather in one place. At the full length two hashes of 64 bits tell windows
+apart, since among trillions of windows some always share one.
 """
 
 from __future__ import annotations
@@ -26,10 +28,10 @@ from trestle.llm.columns import texts
 WINDOW_WORDS = 13
 #: Windows shorter than this repeat by chance too often to be worth looking up.
 SHORTEST = 6
-#: Parts into which documents and hashes are dealt, per shuffle partition. Answers are
-#: packed for each pair of parts, so more parts mean many more, smaller rows.
-PARTS_PER_PARTITION = 1
-ASKED = "part int, owners binary, codes binary, settled boolean"
+#: Bytes of text in one part of the documents. There are as many parts of documents,
+#: and of hashes, as that takes, and at least one per shuffle partition.
+PART_BYTES = 1 << 25
+ASKED = "part int, owners binary, codes binary, checks binary, settled boolean"
 
 
 def lengths(window_words: int) -> list[int]:
@@ -61,6 +63,37 @@ def window_codes(codes: np.ndarray, length: int) -> np.ndarray:
     return codes
 
 
+def window_checks(codes: np.ndarray, length: int) -> np.ndarray:
+    """A second code for every window, independent of the first."""
+    return window_codes(codes * np.uint64(0xD6E8FEB86659FD93), length)
+
+
+def _distinct(codes: np.ndarray, length: int, chance: np.ndarray | None, last: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of a document's windows, and their second codes at the last length; ``chance`` chooses windows."""
+    windows = window_codes(codes, length)
+    chosen = np.arange(len(windows)) if chance is None else np.arange(len(windows))[chance]
+    found, at = np.unique(windows[chosen], return_index=True)
+    return found, window_checks(codes, length)[chosen[at]] if last else np.zeros(len(found), np.uint64)
+
+
+def _scrambled(doc_ids):
+    """Ids spread evenly below 2 ** 31, also where they are consecutive or multiples; for arrays and columns alike."""
+    return doc_ids % 2147483647 * 1327217884 % 2147483647
+
+
+def document_part(doc_ids: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the documents that each doc_id belongs to."""
+    return _scrambled(doc_ids) * parts >> 31
+
+
+def _same_windows(owner: np.ndarray, code: np.ndarray, check: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal windows together, smallest owner first; where each begins; which one each row is."""
+    order = np.lexsort((owner, check, code))
+    code, check = code[order], check[order]
+    new = np.append(True, (code[1:] != code[:-1]) | (check[1:] != check[:-1]))[: len(code)]
+    return order, np.flatnonzero(new), np.cumsum(new) - 1
+
+
 def _scouts(codes: np.ndarray, length: int, longer: int) -> np.ndarray:
     """For every window of ``longer`` words, where in it the shorter one of smallest code starts."""
     short = window_codes(codes, length)
@@ -70,31 +103,35 @@ def _scouts(codes: np.ndarray, length: int, longer: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(short, room).argmin(axis=1) + np.arange(len(short) - room + 1)
 
 
-def _ask(owners: list[int], held: list[np.ndarray], last: bool, parts: int) -> pd.DataFrame:
+def _packed(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """One row per part: its number and the bytes of its values."""
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    edges = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)]), len(part))
+    for start, end in zip(edges[:-1], edges[1:]):
+        yield part[start], *(column[order[start:end]].tobytes() for column in columns)
+
+
+def _ask(owners: list[int], held: list[tuple[np.ndarray, np.ndarray]], last: bool, parts: int) -> pd.DataFrame:
     """Questions of a batch of documents about the windows that they hold.
 
-    What the batch can settle by itself is returned as settled: a window that two
-    of its documents hold repeats, and at the last length all but the smallest
-    document lose it. About each window one question is left, in the name of the
-    smallest document.
+    What the batch can settle by itself is returned as settled, for the part of the
+    document: a window that two of its documents hold repeats, and at the last
+    length all but the smallest document lose it. About each window one question is
+    left, in the name of the smallest document, for the part of the hash.
     """
-    owner = np.repeat(np.array(owners, np.int64), [len(codes) for codes in held])
-    code = np.concatenate([*held, np.zeros(0, np.uint64)])
-    order = np.lexsort((owner, code))
-    owner, code = owner[order], code[order]
-    new = np.append(True, code[1:] != code[:-1])[: len(code)]
-    first = np.flatnonzero(new)
-    group = np.cumsum(new) - 1
+    owner = np.repeat(np.array(owners, np.int64), [len(codes) for codes, _ in held])
+    code, check = (np.concatenate([*kind, np.zeros(0, np.uint64)]) for kind in (zip(*held) if held else ((), ())))
+    order, first, group = _same_windows(owner, code, check)
+    owner, code, check = owner[order], code[order], check[order]
     beyond = owner != owner[first][group]
     settled = beyond if last else np.bincount(group, beyond, len(first)).astype(bool)[group]
-    rows = []
-    for chosen, is_settled in ((first, False), (np.flatnonzero(settled), True)):
-        part = (code[chosen] >> np.uint64(32)).astype(np.int64) * parts >> 32
-        edges = np.searchsorted(part, np.arange(parts + 1))
-        for at in np.flatnonzero(np.diff(edges)):
-            own = chosen[edges[at] : edges[at + 1]]
-            rows.append((at, owner[own].tobytes(), code[own].tobytes(), is_settled))
-    return pd.DataFrame(rows, columns=["part", "owners", "codes", "settled"])
+    part = (code[first] >> np.uint64(32)).astype(np.int64) * parts >> 32
+    checks = check[first] if last else np.zeros((len(first), 0), np.uint64)
+    rows = [(*row, False) for row in _packed(part, owner[first], code[first], checks)]
+    owner, code = owner[settled], code[settled]
+    rows += [(at, own, codes, b"", True) for at, own, codes in _packed(document_part(owner, parts), owner, code)]
+    return pd.DataFrame(rows, columns=["part", "owners", "codes", "checks", "settled"])
 
 
 def _joined(blobs, kind) -> np.ndarray:
@@ -107,25 +144,14 @@ def _answers(asked: DataFrame, last: bool, parts: int) -> DataFrame:
     def each(rows: pd.DataFrame) -> pd.DataFrame:
         open_rows, done = rows[~rows["settled"]], rows[rows["settled"]]
         owner, code = _joined(open_rows["owners"], np.int64), _joined(open_rows["codes"], np.uint64)
-        order = np.lexsort((owner, code))
+        check = _joined(open_rows["checks"], np.uint64) if last else np.zeros(len(code), np.uint64)
+        order, first, group = _same_windows(owner, code, check)
         owner, code = owner[order], code[order]
-        new = np.append(True, code[1:] != code[:-1])[: len(code)]
-        first, group = np.flatnonzero(new), np.cumsum(new) - 1
         beyond = owner != owner[first][group]
         hit = beyond if last else np.bincount(group, beyond, len(first)).astype(bool)[group]
-        owner = np.concatenate([owner[hit], _joined(done["owners"], np.int64)])
-        code = np.concatenate([code[hit], _joined(done["codes"], np.uint64)])
-        place = owner % parts
-        order = np.lexsort((owner, place))
-        owner, code, place = owner[order], code[order], place[order]
-        edges = np.searchsorted(place, np.arange(parts + 1))
-        return pd.DataFrame(
-            [
-                (at, owner[edges[at] : edges[at + 1]].tobytes(), code[edges[at] : edges[at + 1]].tobytes())
-                for at in np.flatnonzero(np.diff(edges))
-            ],
-            columns=["part", "owners", "codes"],
-        )
+        owner, code = owner[hit], code[hit]
+        answers = pd.DataFrame(_packed(document_part(owner, parts), owner, code), columns=["part", "owners", "codes"])
+        return pd.concat([answers, done[["part", "owners", "codes"]]])
 
     return asked.groupBy("part").applyInPandas(each, "part int, owners binary, codes binary")
 
@@ -159,12 +185,12 @@ def _extension(shorter: int, length: int, scouted: bool, last: bool, parts: int)
         own = own[own["doc_id"].notna()]
         for doc_id, text in zip(own["doc_id"], own["text"]):
             codes = word_codes(text.encode("utf-8", "replace").split())
-            windows, repeats = window_codes(codes, length), known.starts(doc_id, codes, shorter)
+            repeats, room = known.starts(doc_id, codes, shorter), max(len(codes) - length + 1, 0)
             if scouted:
                 chance = repeats[_scouts(codes, shorter, length)]
             else:
-                chance = repeats[: len(windows)] & repeats[length - shorter :][: len(windows)]
-            held.append(np.unique(windows[chance]))
+                chance = repeats[:room] & repeats[length - shorter :][:room]
+            held.append(_distinct(codes, length, chance, last))
         return _ask(own["doc_id"].astype("int64").tolist(), held, last, parts)
 
     return extend
@@ -180,12 +206,16 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     rows without doc_id neither lose words nor make others lose any.
 
     Columns: doc_id, n_words, n_removed, kept (the words left, joined by one
-    space); one row per row of ``docs``.
+    space); one row per row of ``docs``, none for an empty table.
     """
     spark = docs.sparkSession
-    parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions", None) or 200)
     steps = lengths(window_words)
-    dealt = texts(docs).withColumn("part", F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(parts)).cast("int"))
+    given = texts(docs)
+    size = given.agg(F.sum(F.octet_length("text"))).head()[0] or 0
+    parts = max(-(-size // PART_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions", None) or 200))
+    # Rows without doc_id meet no others, so any part will do.
+    own = F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(2147483647))
+    dealt = given.withColumn("part", F.shiftright(_scrambled(own) * parts, 31).cast("int"))
 
     def scout(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -193,11 +223,8 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
             held = []
             for text in batch["text"]:
                 codes = word_codes(text.encode("utf-8", "replace").split())
-                if len(steps) == 1:
-                    held.append(np.unique(window_codes(codes, steps[0])))
-                else:
-                    at = _scouts(codes, steps[0], steps[1])
-                    held.append(np.unique(window_codes(codes, steps[0])[at]))
+                chance = None if len(steps) == 1 else _scouts(codes, steps[0], steps[1])
+                held.append(_distinct(codes, steps[0], chance, len(steps) == 1))
             yield _ask(batch["doc_id"].astype("int64").tolist(), held, len(steps) == 1, parts)
 
     repeated = _answers(dealt.select("doc_id", "text").mapInPandas(scout, ASKED), len(steps) == 1, parts)
