@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trestle.plans.loyalty import jobs, segments
+from trestle.plans.loyalty import jobs, segments, visitors
+from trestle.plans.loyalty import next_item as following
 from trestle.sources import new_target, read_table, write_new_table
 
 
@@ -121,3 +122,14 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 def member_survival(spark: SparkSession, root: str) -> DataFrame:
     """Share of members still buying after each number of days since they joined."""
     return segments.member_survival(*_tables(spark, root, "purchases", "memberships"))
+
+
+def next_item(spark: SparkSession, root: str) -> DataFrame:
+    """The menu item that each customer will most likely order next."""
+    return following.next_item(*_tables(spark, root, "order_lines", "products"))
+
+
+def visitors_of_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Different customers in every span of months, from stored daily summaries alone."""
+    days = visitors.daily_visitors(*_tables(spark, root, "purchases"))
+    return visitors.visitors_of_month_spans(write_new_table(days, new_target(spark, "daily-visitors")))
