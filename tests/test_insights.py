@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 
 from trestle.operators.ranks import share_thresholds
@@ -13,7 +14,7 @@ from trestle.plans.cleaning import jobs as cleaning
 from trestle.plans.cleaning import price_index
 from trestle.plans.loyalty import segments
 from trestle.plans.timeseries import jobs as series
-from trestle.plans.timeseries import lasting_view, nowcast
+from trestle.plans.timeseries import lasting_view, nowcast, phases
 from trestle.sources import new_target, schemas, write_new_table
 
 D = dt.date
@@ -191,3 +192,54 @@ def test_repeated_records_do_not_count_as_resales(spark):
     same = sales.withColumn("LegalReference", sales["ParcelID"])
     assert cleaning.remove_duplicates(same).count() == 2
     assert [row.pairs for row in price_index.repeat_sales_index(same).orderBy("sale_year").collect()] == [0, 1]
+
+
+def test_phases_equal_an_exhaustive_search():
+    rng = np.random.default_rng(4)
+
+    def misfit(days, values):
+        return float(((values - np.polyval(np.polyfit(days, values, 1), days)) ** 2).sum())
+
+    for n in (1, 3, 5, 9, 13, 13, 13):
+        days = np.cumsum(rng.integers(1, 4, n)).astype(float)
+        values = np.where(np.arange(n) < n // 2, days, 20 - days) + rng.normal(0, 1, n)
+
+        def total(starts):
+            return sum(misfit(days[a:b], values[a:b]) + 2 for a, b in zip(starts, [*starts[1:], n]))
+
+        ways, done = [[0]], []
+        while ways:
+            way = ways.pop()
+            done.append(way)
+            ways.extend([*way, at] for at in range(way[-1] + 3, n - 2))
+        cuts = phases.best_cuts(days, values, 3, 2.0)
+        if n < 3:
+            assert cuts == [0]
+        else:
+            assert total(cuts) <= min(map(total, done)) + 1e-9
+
+
+def test_phases_of_growth_and_decline(spark):
+    """Made-up cases that double every day for 15 days and then halve; some days don't count."""
+    rows = [(n, "a", D(2021, 1, 1) + dt.timedelta(n), 0, 2.0 ** min(n, 30 - n) * 50 - 1) for n in range(31)]
+    rows += [(90, "a", D(2021, 3, 1), 0, None), (91, "a", D(2021, 3, 2), 0, -4.0), (92, "b", D(2021, 1, 1), 0, 3.0), (93, None, D(2021, 1, 1), 0, 3.0)]
+    found = [tuple(row) for row in phases.outbreak_phases(_reports(spark, rows)).orderBy("location", "phase_start").collect()]
+    assert [row[0] for row in found] == ["a", "a", "b"]
+    assert [row[4] for row in found[:2]] == [pytest.approx(math.log(2), rel=0.02), pytest.approx(-math.log(2), rel=0.02)]
+    assert sum(row[3] for row in found[:2]) == 31 and found[2][1:] == (D(2021, 1, 1), D(2021, 1, 1), 1, None)
+
+
+def test_fatality_by_coverage_by_hand(spark):
+    outcomes = [("X", "Europe", place, D(2021, 1, day), people, None, cases, None, deaths) for place, day, people, cases, deaths in (
+        ("Town", 1, 100.0, 50.0, 5.0), ("Town", 2, 100.0, 10.0, 0.0), ("Town", 3, 100.0, None, 1.0), ("City", 2, 0.0, 9.0, 9.0), ("Port", 1, 10.0, 5.0, 1.0)
+    )]
+    doses = [("Town", D(2021, 1, 2), "10"), ("Town", D(2021, 1, 2), "10"), ("Town", D(2021, 1, 3), " 9"), ("Town", D(2021, 1, 3), "")]
+    found = series.fatality_by_coverage(spark.createDataFrame(outcomes, schemas.DAILY_OUTCOMES), spark.createDataFrame(doses, schemas.DAILY_DOSES))
+    assert sorted(map(tuple, found.collect())) == [(0, 2, 55.0, 6.0, pytest.approx(600 / 55)), (10, 2, 10.0, 1.0, 10.0)]
+
+
+def test_owner_addresses_are_filled_for_the_same_owner(spark):
+    rows = [(1, "p", "ANN", None), (2, "p", "ANN", "B ST"), (3, "p", "ANN", "A ST"), (4, "p", "BOB", None), (5, "q", "ANN", None), (6, "p", None, None)]
+    sales = spark.createDataFrame(rows, "UniqueID long, ParcelID string, OwnerName string, OwnerAddress string")
+    filled = cleaning.fill_from_peers(sales, ["ParcelID", "OwnerName"], "OwnerAddress").collect()
+    assert {row.UniqueID: row.OwnerAddress for row in filled} == {1: "A ST", 2: "B ST", 3: "A ST", 4: None, 5: None, 6: None}

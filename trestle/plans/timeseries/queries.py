@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trestle.plans.timeseries import jobs, lasting_view, loading, nowcast
+from trestle.plans.timeseries import jobs, lasting_view, loading, nowcast, phases
 from trestle.sources import new_target, read_table, table_path
 
 
@@ -152,3 +152,8 @@ def lasting_coverage_view(spark: SparkSession, root: str) -> DataFrame:
 def case_nowcast(spark: SparkSession, root: str) -> DataFrame:
     """Cases known of each day, and the number expected once late reports are in."""
     return nowcast.case_nowcast(read_table(spark, root, "outcome_reports"))
+
+
+def outbreak_phases(spark: SparkSession, root: str) -> DataFrame:
+    """Each location's epidemic cut into phases of steady growth or decline."""
+    return phases.outbreak_phases(read_table(spark, root, "outcome_reports"))
