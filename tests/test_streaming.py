@@ -179,3 +179,32 @@ def test_streams_read_tables_stored_as_folders(spark, sf001):
     for name in ("purchases", "products"):
         spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
     same(stream_queries.streaming_customer_spend(spark, root), loyalty_queries.customer_spend(spark, root))
+
+
+def test_late_visits_lengthen_and_join_streaks(spark, place):
+    folder, target, checkpoint = place
+    batches = [
+        [("a", D(2021, 1, 1), 1), ("a", D(2021, 1, 1), 2), ("a", D(2021, 1, 15), 1), ("b", None, 1), ("b ", D(2021, 1, 1), 1)],
+        [("a", D(2021, 3, 1), 9), ("a", D(2021, 1, 15), 1), ("c", D(2021, 1, 8), None)],
+    ]
+    for i, rows in enumerate(batches):
+        drop_file(spark, folder, i, rows, PURCHASES)
+    source = streams.FileSource(f"{folder}/*", "*.parquet", max_files_per_trigger=1)
+    before = streams.stream_visit_streaks(spark, source, target, checkpoint).result()
+    alone = [("a", D(2021, 1, 1), D(2021, 1, 1), 1), ("a", D(2021, 1, 15), D(2021, 1, 15), 1), ("a", D(2021, 3, 1), D(2021, 3, 1), 1)]
+    others = [("b ", D(2021, 1, 1), D(2021, 1, 1), 1), ("c", D(2021, 1, 8), D(2021, 1, 8), 1)]
+    assert sorted(map(tuple, before.collect())) == alone + others
+    # Seven days after the first visit and seven before the second: one streak of three days.
+    drop_file(spark, folder, 2, [("a", D(2021, 1, 8), 1), ("a", D(2021, 1, 8), 1)], PURCHASES)
+    after = streams.stream_visit_streaks(spark, source, target, checkpoint).result()
+    assert sorted(map(tuple, after.collect())) == [("a", D(2021, 1, 1), D(2021, 1, 15), 3), alone[2], *others]
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_visit_streaks_match_sql(spark, request, scale):
+    from tests.compare import assert_same_rows
+    from trestle.plans import sql_statement
+    from trestle.streaming import queries as stream_queries
+
+    root = request.getfixturevalue(scale)
+    assert_same_rows(stream_queries.visit_streaks(spark, root), root, sql_statement("trestle.streaming", "visit_streaks"))

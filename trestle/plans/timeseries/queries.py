@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trestle.plans.timeseries import jobs, lasting_view, loading, nowcast, phases
+from trestle.plans.timeseries import jobs, lasting_view, loading, nowcast, phases, similar_curves
 from trestle.sources import new_target, read_table, table_path
 
 
@@ -157,3 +157,8 @@ def case_nowcast(spark: SparkSession, root: str) -> DataFrame:
 def outbreak_phases(spark: SparkSession, root: str) -> DataFrame:
     """Each location's epidemic cut into phases of steady growth or decline."""
     return phases.outbreak_phases(read_table(spark, root, "outcome_reports"))
+
+
+def similar_epidemic_curves(spark: SparkSession, root: str) -> DataFrame:
+    """For each location, the places whose weekly new cases ran the most similar course."""
+    return similar_curves.similar_epidemic_curves(read_table(spark, root, "outcome_reports"))

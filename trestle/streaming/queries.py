@@ -31,6 +31,12 @@ def streaming_customer_spend(spark: SparkSession, root: str) -> DataFrame:
     return job.result()
 
 
+def visit_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's streaks of regular visits, kept current by a stream over the purchase files."""
+    target, checkpoint = _places(spark, "visit_streaks")
+    return streams.stream_visit_streaks(spark, _source(root, "purchases"), target, checkpoint).result()
+
+
 def streaming_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Daily totals kept current by a stream over the outcome files, late rows included."""
     target, checkpoint = _places(spark, "streaming_daily_totals")

@@ -1,11 +1,12 @@
-"""Streaming queries that keep customer spend, daily totals, running doses and
-de-duplicated sales current while rows arrive."""
+"""Streaming queries that keep customer spend, visit streaks, daily totals, running
+doses and de-duplicated sales current while rows arrive."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -95,6 +96,62 @@ def stream_customer_spend(
     return StreamingJob(_start(totals, table, checkpoint, once, compact_every), table)
 
 
+#: Days that may pass between two visits of one streak.
+STREAK_GAP_DAYS = 7
+VISIT_STREAKS = schema_of("customer_id string, streak_start date, streak_end date, visit_days bigint")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _streaks(days: Column, gap_days: int) -> Column:
+    """The streaks in an array of distinct days, as an array of (streak_start, streak_end, visit_days)."""
+
+    def cut(ordered: Column) -> Column:
+        def begins(at: Column) -> Column:
+            return (at == 0) | (F.datediff(F.get(ordered, at), F.get(ordered, at - 1)) > gap_days)
+
+        def between(first: Column) -> Column:
+            def streak(start: Column, number: Column) -> Column:
+                after = F.coalesce(F.get(first, number + 1), F.size(ordered))
+                return F.struct(
+                    F.get(ordered, start).alias("streak_start"),
+                    F.get(ordered, after - 1).alias("streak_end"),
+                    (after - start).cast("bigint").alias("visit_days"),
+                )
+
+            return F.transform(first, streak)
+
+        return _once(F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), begins), between)
+
+    return _once(F.array_sort(days), cut)
+
+
+def stream_visit_streaks(
+    spark: SparkSession,
+    purchases: FileSource,
+    target: str,
+    checkpoint: str,
+    gap_days: int = STREAK_GAP_DAYS,
+    once: bool = True,
+    compact_every: int | None = None,
+) -> StreamingJob:
+    """Keep each customer's streaks of regular visits current as purchase files arrive.
+
+    A streak is a longest run of visit days, each at most ``gap_days`` after the one
+    before. The state is the set of each customer's visit days, so repeated rows
+    change nothing and a row may come any time later: it lengthens a streak, or joins
+    two. A micro-batch rewrites the streaks of its own customers and reads no others.
+    """
+    visits = purchases.read(spark, PURCHASES).where("order_date IS NOT NULL")
+    days = visits.groupBy("customer_id").agg(F.collect_set("order_date").alias("days"))
+    streaks = days.select("customer_id", F.inline(_streaks(F.col("days"), gap_days)))
+    table = VersionedTable(spark, target, VISIT_STREAKS, ["customer_id"])
+    return StreamingJob(_start(streaks, table, checkpoint, once, compact_every), table)
+
+
 DAILY_TOTALS = schema_of(
     "date date, total_cases double, total_deaths double, death_percentage double"
 )
