@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trestle.llm.columns import BLANKS, drop_ids, keep_ids, texts
+from trestle.llm.hot_groups import join_groups
 from trestle.sources import new_target, write_new_table
 
 #: Characters per block. Most documents are one to a few blocks.
@@ -20,29 +21,30 @@ BLOCK_CHARS = 4096
 
 
 def _named(rows: DataFrame, parts: list[str], hash_bits: int) -> DataFrame:
-    """Add the name (``code``, ``place``) of the values in ``parts`` to each row.
+    """Store ``rows`` with the name (``code``, ``place``) of the values in ``parts`` instead of those.
 
     ``place`` is 0 unless different values share the hash ``code``; those are
-    sorted and numbered. Only such values are ever joined back by content, and
-    normally there are none.
+    sorted and numbered. A SHA-256 of the values tells whether there are any, so
+    the values themselves are only moved where their hash is shared.
     """
     spark = rows.sparkSession
     code = F.xxhash64(*parts)
     if hash_bits < 64:
         code = F.pmod(code, F.lit(1 << hash_bits))
-    coded = rows.withColumn("code", code)
-    distinct = coded.select("code", *parts).distinct()
-    shared = distinct.groupBy("code").count().where("count > 1").select("code")
-    by_content = Window.partitionBy("code").orderBy(*parts)
-    placed = write_new_table(
-        distinct.join(shared, "code", "left_semi").withColumn(
-            "place", F.row_number().over(by_content) - 1
-        ),
-        new_target(spark, "block-places"),
-    )
-    return coded.join(placed, ["code", *parts], "left").withColumn(
-        "place", F.coalesce("place", F.lit(0))
+    content = F.concat_ws(",", *[F.col(part).cast("string") for part in parts])
+    coded = rows.withColumns({"code": code, "mark": F.unhex(F.sha2(content, 256))})
+    stored = write_new_table(coded.drop(*parts), new_target(spark, "block-names"))
+    marks = stored.select("code", "mark").distinct()
+    shared = write_new_table(
+        marks.groupBy("code").count().where("count > 1").select("code"), new_target(spark, "shared-codes")
     )
+    if shared.isEmpty():
+        return stored.drop("mark").withColumn("place", F.lit(0))
+    by_content = Window.partitionBy("code").orderBy(*parts)
+    clashing = coded.join(shared, "code", "left_semi").select("code", "mark", *parts).distinct()
+    placed = clashing.withColumn("place", F.row_number().over(by_content) - 1).drop(*parts)
+    named = stored.join(placed, ["code", "mark"], "left").withColumn("place", F.coalesce("place", F.lit(0)))
+    return write_new_table(named.drop("mark"), new_target(spark, "block-names"))
 
 
 def document_names(
@@ -55,7 +57,6 @@ def document_names(
     code, place. ``hash_bits`` shortens the hash, which makes the numbering of
     shared hashes do more of the work.
     """
-    spark = docs.sparkSession
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
     whole = (
         texts(docs)
@@ -70,10 +71,9 @@ def document_names(
         F.size("cut").cast("bigint").alias("blocks"),
         F.posexplode("cut").alias("at", "block"),
     )
-    level = _named(blocks, ["block"], hash_bits).drop("block").withColumn("left", F.col("blocks"))
+    level = _named(blocks, ["block"], hash_bits).withColumn("left", F.col("blocks"))
     finished = []
     while True:
-        level = write_new_table(level, new_target(spark, "block-names"))
         finished.append(level.where("left = 1").select("row_key", "doc_id", "digest", "blocks", "code", "place"))
         rest = level.where("left > 1")
         if rest.isEmpty():
@@ -115,19 +115,23 @@ def exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFra
     Columns: doc_id, keep_id, group_size (in rows), kept, text_sha256; one row per
     row of ``docs``.
     """
-    names = write_new_table(
-        document_names(docs, block_chars), new_target(docs.sparkSession, "document-names")
-    )
+    names = document_names(docs, block_chars)
     name = ["blocks", "code", "place"]
-    groups = names.groupBy(*name).agg(
-        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")).alias("first"),
-        F.count("*").alias("group_size"),
+    repeated = write_new_table(
+        names.groupBy(*name)
+        .agg(
+            F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")).alias("first"),
+            F.count("*").alias("group_size"),
+        )
+        .where("group_size > 1"),
+        new_target(docs.sparkSession, "repeated-texts"),
     )
-    return names.join(groups, name).select(
+    single = F.isnull("group_size")
+    return join_groups(names, repeated, name, "group_size").select(
         "doc_id",
-        F.col("first.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("row_key") == F.col("first.row_key")).alias("kept"),
+        F.when(single, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
+        (single | (F.col("row_key") == F.col("first.row_key"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
