@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from trestle.llm.columns import keyed, text_key, texts
 from trestle.llm.components import connected_components
+from trestle.llm.hot_groups import join_groups
 from trestle.sources import new_target, write_new_table
 
 HASH_SEED = 42
@@ -157,18 +158,27 @@ def fingerprint_links(marks: DataFrame, max_bits: int = 3) -> DataFrame:
     return dealt.repartition(*group).sortWithinPartitions(*group, "mark").mapInPandas(each, "u bigint, v bigint")
 
 
-def _first_of_groups(marks: DataFrame, order: Column, max_bits: int) -> DataFrame:
-    """For each distinct fingerprint (mark), the smallest ``order`` in its whole group (first)."""
-    links = write_new_table(fingerprint_links(marks, max_bits), new_target(marks.sparkSession, "fingerprint-links"))
+def _with_first(marks: DataFrame, order: Column, max_bits: int) -> DataFrame:
+    """Add to each row of ``marks`` the smallest ``order`` in the whole group of its fingerprint (first)."""
+    spark = marks.sparkSession
+    links = write_new_table(fingerprint_links(marks, max_bits), new_target(spark, "fingerprint-links"))
     roots = connected_components(links).select(F.col("node").alias("mark"), "component")
-    rooted = (
+    rooted = write_new_table(
         marks.groupBy("mark")
-        .agg(F.min(order).alias("lowest"))
+        .agg(F.min(order).alias("lowest"), F.count("*").alias("mark_rows"))
         .join(roots, "mark", "left")
-        .withColumn("component", F.coalesce("component", "mark"))
+        .withColumn("component", F.coalesce("component", "mark")),
+        new_target(spark, "fingerprint-groups"),
+    )
+    groups = write_new_table(
+        rooted.groupBy("component").agg(F.min("lowest").alias("first"), F.count("*").alias("group_marks")),
+        new_target(spark, "fingerprint-groups"),
+    )
+    named = write_new_table(
+        join_groups(rooted, groups, ["component"], "group_marks").select("mark", "first", "mark_rows"),
+        new_target(spark, "fingerprint-groups"),
     )
-    groups = rooted.groupBy("component").agg(F.min("lowest").alias("first"))
-    return rooted.join(groups, "component").select("mark", "first")
+    return join_groups(marks, named, ["mark"], "mark_rows").drop("mark_rows")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -184,8 +194,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     """
     spark = docs.sparkSession
     marks = write_new_table(fingerprints(docs, shingle_words), new_target(spark, "fingerprints"))
-    named = _first_of_groups(marks, F.col("doc_id"), max_bits)
-    return marks.join(named, "mark").select(
+    return _with_first(marks, F.col("doc_id"), max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id")
     )
 
@@ -210,7 +219,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
     # All that go, and those that stay but come several times, of which one is put back.
     found = write_new_table(
-        marks.join(_first_of_groups(marks, order, max_bits), "mark")
+        _with_first(marks, order, max_bits)
         .groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), stays.alias("stays"))
         .count()
         .where("NOT stays OR count > 1"),
