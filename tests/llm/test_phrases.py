@@ -67,6 +67,21 @@ def test_phrases_equal_plain_counting(spark, monkeypatch, rows, least, percent,
     assert sorted(map(tuple, found)) == sorted(_brute(rows, least, 5, percent, top))
 
 
+def test_automata_stay_small_however_many_runs_there_are(spark, monkeypatch, rows):
+    class Small(CountTransducer):
+        @classmethod
+        def build(cls, entries):
+            entries = list(entries)
+            assert len(entries) < 200
+            return super().build(entries)
+
+    monkeypatch.setattr(phrases, "CountTransducer", Small)
+    monkeypatch.setattr(phrases, "HELD_RUNS", 100)
+    monkeypatch.setattr(phrases, "RANGE_ITEMS", 50)
+    found = phrases.mine_phrases(spark.createDataFrame(rows, "text string, lang string"), 5).collect()
+    assert sorted(map(tuple, found)) == sorted(_brute(rows, 5, 5, 100, 2000))
+
+
 def test_no_frequent_phrases(spark):
     docs = spark.createDataFrame([("a b", "en"), (None, None)], "text string, lang string")
     assert phrases.mine_phrases(docs).count() == 0

@@ -3,37 +3,35 @@
 Counting every run of words would shuffle many times the text, nearly all of it
 runs that occur once. So words and pairs of neighbours are counted first, by hash.
 Both counts become bit sets of limited size that let every frequent word or pair
-pass, and a few others. Runs of words that pass are counted exactly: each task
-builds automata of its own runs, one for each range of beginnings, and the
-automata of a range are merged in a tree. A run is stored from each of its words
-on, up to the longest phrase, so beginnings count the shorter phrases.
+pass, and a few others. Runs of words that pass are counted exactly and put in
+order. A run is counted from each of its words on, up to the longest phrase, so
+its beginnings count the shorter phrases: automata of some runs at a time, each
+following on the one before, add them up in memory that does not grow with the text.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trestle.llm.columns import pick
-from trestle.llm.transducers import CountTransducer, by_range
+from trestle.llm.transducers import CountTransducer, Labels
 from trestle.sources import new_target, write_new_table
 
 #: Bytes of text looked at together.
 CHUNK_BYTES = 1 << 23
 #: A bit set has this many bits for each frequent item, and at most 2 ** MOST_BITS.
 BITS_EACH, MOST_BITS = 32, 26
-#: Frequent words and pairs in one range of beginnings, different runs that a task
-#: counts before it passes them on, and automata merged at once.
-RANGE_ITEMS, HELD_RUNS, MERGED = 1 << 13, 1 << 20, 64
+#: Frequent phrases looked up together, different runs whose beginnings a task counts
+#: at once, and automata merged for that at most.
+RANGE_ITEMS, HELD_RUNS, MERGED = 1 << 13, 1 << 17, 64
 
 #: A-Z in lower case, and a full stop for everything that ends a piece: . , ; : ! ? and U+000A to U+000D.
 _ENDS = b".,;:!?\n\v\f\r"
@@ -135,119 +133,133 @@ def _pair_counts(docs: DataFrame, frequent: BitSet) -> DataFrame:
     return counted.groupBy("code").agg(F.sum("count").alias("count"))
 
 
-def _runs(words: Words, frequent: BitSet, pairs: BitSet, longest: int) -> Iterator[tuple[tuple[bytes, ...], int]]:
-    """Labels and count of the runs that start at each frequent word, up to ``longest`` words.
+def _runs(words: Words, frequent: BitSet, pairs: BitSet, longest: int) -> pa.RecordBatch:
+    """lang, words, count: the runs that start at each frequent word, up to ``longest`` words.
 
-    A word alone ends with an empty label, so that it is no beginning of longer runs.
+    A word alone ends with an empty one, so that it is no beginning of longer runs.
     """
-    lang, ids, codes = words.lang.encode(), words.ids, words.codes()
+    ids, codes = words.ids, words.codes()
     passes = frequent.holds(codes)
     passes[0] = False
     single = np.bincount(ids, minlength=len(codes))
-    for word in np.flatnonzero(passes & (single > 0)).tolist():
-        yield (lang, words.distinct[word], b""), int(single[word])
+    alone = np.flatnonzero(passes & (single > 0))
     linked = np.zeros(len(ids) + longest, bool)
     at = np.flatnonzero(passes[ids[:-1]] & passes[ids[1:]])
     linked[at] = pairs.holds(_pair_codes(codes, ids[at], ids[at + 1]))
     starts = np.flatnonzero(linked)
     # Name equal beginnings by the same integer, one word longer in each step.
     name, length = ids[starts], np.ones(len(starts), np.int64)
+    first, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
     padded = np.concatenate([ids, np.zeros(longest, np.int64)])
     for more in range(1, longest):
         goes_on = (length == more) & linked[starts + more - 1]
         length += goes_on
         following = np.where(goes_on, padded[starts + more], 0)
         _, first, name, counts = np.unique(name << 32 | following, return_index=True, return_inverse=True, return_counts=True)
-    if len(starts):
-        for start, size, count in zip(starts[first].tolist(), length[first].tolist(), counts.tolist()):
-            yield (lang, *[words.distinct[word] for word in ids[start : start + size].tolist()]), count
+    starts, length = starts[first], length[first]
+    ends = np.cumsum(length)
+    places = np.arange(length.sum()) + np.repeat(starts - ends + length, length)
+    empty = np.full(len(alone), len(codes))
+    spelled = pa.array([*words.distinct, b""], pa.binary()).cast(pa.string())
+    labels = spelled.take(pa.array(np.concatenate([np.stack([alone, empty], 1).ravel(), ids[places]])))
+    offsets = np.concatenate([np.arange(len(alone) + 1) * 2, 2 * len(alone) + ends]).astype(np.int32)
+    columns = [
+        pa.array([words.lang] * (len(offsets) - 1), pa.string()),
+        pa.ListArray.from_arrays(pa.array(offsets), labels),
+        pa.array(np.concatenate([single[alone], counts]), pa.int64()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "words", "count"])
+
+
+def _run_counts(docs: DataFrame, frequent: BitSet, pairs: BitSet, longest: int) -> DataFrame:
+    """lang, words, count: every different run once, in ascending order over all partitions."""
 
-
-def _range_of(labels: tuple[bytes, ...], ranges: int) -> int:
-    """Which of ``ranges`` equal ranges of hashes the first three labels fall into."""
-    return zlib.crc32(b" ".join(labels[:3])) * ranges >> 32
-
-
-def _task_automata(docs: DataFrame, frequent: BitSet, pairs: BitSet, longest: int, ranges: int) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        held: Counter = Counter()
-
-        def passed_on() -> pa.RecordBatch:
-            made = list(by_range((_range_of(labels, ranges), labels, count) for labels, count in held.items()))
-            held.clear()
-            columns = [[number for number, _ in made], [task] * len(made), [automaton.to_bytes() for _, automaton in made]]
-            types = [pa.int64(), pa.int64(), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["range", "part", "automaton"])
-
         for batch in batches:
             for words in _words(batch):
-                for labels, count in _runs(words, frequent, pairs, longest):
-                    held[labels] += count
-                if len(held) >= HELD_RUNS:
-                    yield passed_on()
-        if held:
-            yield passed_on()
+                yield _runs(words, frequent, pairs, longest)
 
-    return docs.mapInArrow(each, "range bigint, part bigint, automaton binary")
+    counted = docs.mapInArrow(each, "lang string, words array<string>, count bigint")
+    different = counted.groupBy("lang", "words").agg(F.sum("count").alias("count"))
+    return different.repartitionByRange("lang", "words").sortWithinPartitions("lang", "words")
 
 
-def _merged(automata: DataFrame) -> DataFrame:
-    """One automaton for each range, merged in a tree so that no task holds more than a few."""
+def _beginnings(runs: CountTransducer, first: Labels, last: Labels, least: int) -> Iterator[tuple[Labels, int]]:
+    """What ``least`` of these runs begin with, and all that ``first`` and ``last`` begin with.
 
-    def union(group: pa.Table) -> pa.Table:
-        merged = CountTransducer.union(map(CountTransducer.from_bytes, group.column("automaton").to_pylist()))
-        return pa.table({"range": group.column("range")[:1], "part": group.column("part")[:1], "automaton": [merged.to_bytes()]})
+    Runs come in order, so only beginnings of the first and the last one can go on
+    in another automaton. Their counts are added up later.
+    """
+    yield from runs.beginnings(least)
+    shared = sorted({labels[:size] for labels in (first, last) for size in range(3, len(labels) + 1)})
+    yield from ((labels, count) for labels, count in runs.compose(CountTransducer.build((one, 1) for one in shared)) if count < least)
 
-    spark = automata.sparkSession
-    parts = automata.agg(F.max("part")).head()[0] or 0
-    while True:
-        parts //= MERGED
-        nearby = automata.withColumn("part", F.floor(F.col("part") / MERGED))
-        automata = write_new_table(
-            nearby.groupBy("range", "part").applyInArrow(union, "range bigint, part bigint, automaton binary"),
-            new_target(spark, "phrase-automata"),
-        )
-        if not parts:
-            return automata
 
+def _frequent_phrases(runs: DataFrame, least: int) -> DataFrame:
+    """lang, words, a: every word and phrase that occurs ``least`` times.
 
-def _frequent_phrases(automata: DataFrame, least: int) -> DataFrame:
-    """lang, words, a: every phrase of two words or more that occurs ``least`` times."""
+    ``runs`` are in order. A task holds automata of HELD_RUNS runs or so at a time.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automata: list[CountTransducer] = []
+        held, first, last = 0, (), ()
+
+        def passed_on() -> pa.RecordBatch:
+            found = [(labels, a) for labels, a in _beginnings(CountTransducer.union(automata), first, last, least) if len(labels) > 2]
+            automata.clear()
+            # A word alone is the run of that word and an empty one.
+            rows = [(labels[0].decode(), [word.decode() for word in labels[1:] if word], a) for labels, a in found]
+            types = [pa.string(), pa.list_(pa.string()), pa.int64()]
+            columns = list(zip(*rows)) or [[], [], []]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["lang", "words", "a"])
+
         for batch in batches:
-            for data in batch.column("automaton"):
-                found = CountTransducer.from_bytes(data.as_py()).beginnings(least)
-                rows = [(labels[0].decode(), [word.decode() for word in labels[1:]], a) for labels, a in found if len(labels) > 2 and labels[2]]
-                types = [pa.string(), pa.list_(pa.string()), pa.int64()]
-                columns = list(zip(*rows)) or [[], [], []]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["lang", "words", "a"])
+            for start in range(0, len(batch), HELD_RUNS):
+                part = batch.slice(start, HELD_RUNS)
+                langs = part.column("lang").cast(pa.binary()).to_pylist()
+                words = part.column("words").cast(pa.list_(pa.binary())).to_pylist()
+                labels = [(lang, *run) for lang, run in zip(langs, words)]
+                automata.append(CountTransducer.build(zip(labels, part.column("count").to_pylist())))
+                held, first, last = held + len(labels), first or labels[0], labels[-1]
+                if held >= HELD_RUNS or len(automata) >= MERGED:
+                    yield passed_on()
+                    held, first = 0, ()
+        if automata:
+            yield passed_on()
+
+    found = runs.mapInArrow(each, "lang string, words array<string>, a bigint")
+    return found.groupBy("lang", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 
-    return automata.mapInArrow(each, "lang string, words array<string>, a bigint")
 
+def _part_counts(parts: DataFrame, phrases: DataFrame, ranges: int) -> DataFrame:
+    """lang, part, times: how often each distinct ``part`` (words joined by blanks) occurs.
 
-def _part_counts(parts: DataFrame, automata: DataFrame, ranges: int) -> DataFrame:
-    """lang, part, times: how often each distinct ``part`` (words joined by blanks) occurs."""
+    A part occurs as often as its phrase or more, so it is itself among ``phrases``.
+    """
+
+    def automaton(rows: pa.Table, counts: list[int]) -> CountTransducer:
+        pairs = zip(rows.column("lang").to_pylist(), rows.column("part").to_pylist())
+        # The empty label ends a phrase, so that longer ones do not count for it.
+        labels = ((lang.encode(), *part.encode().split(b" "), b"") for lang, part in pairs)
+        return CountTransducer.build(sorted(zip(labels, counts)))
 
     def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
-        rows = zip(asked.column("lang").to_pylist(), asked.column("part").to_pylist())
-        labels = sorted((lang.encode(), *part.encode().split(b" ")) for lang, part in rows)
-        wanted = CountTransducer.build((one if len(one) > 2 else (*one, b""), 1) for one in labels)
-        counts = CountTransducer.union(map(CountTransducer.from_bytes, held.column("automaton").to_pylist()))
-        found = list(counts.compose(wanted))
+        counts = automaton(held, held.column("a").to_pylist())
+        found = list(counts.compose(automaton(asked, [1] * len(asked))))
         return pa.table(
             {
                 "lang": pa.array([labels[0].decode() for labels, _ in found], pa.string()),
-                "part": pa.array([b" ".join(filter(None, labels[1:])).decode() for labels, _ in found], pa.string()),
+                "part": pa.array([b" ".join(labels[1:-1]).decode() for labels, _ in found], pa.string()),
                 "times": pa.array([times for _, times in found], pa.int64()),
             }
         )
 
-    # As _range_of: the language and the first two words, the second empty if there is none.
-    beginning = F.concat_ws(" ", "lang", F.substring_index(F.concat("part", F.lit(" ")), " ", 2))
-    ranged = parts.withColumn("range", F.shiftright(F.crc32(beginning) * ranges, 32))
-    return ranged.groupBy("range").cogroup(automata.groupBy("range")).applyInArrow(look_up, "lang string, part string, times bigint")
+    def ranged(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("range", F.shiftright(F.crc32(F.concat_ws(" ", "lang", "part")) * ranges, 32)).groupBy("range")
+
+    known = phrases.select("lang", _joined(F.col("words")).alias("part"), "a")
+    return ranged(parts).cogroup(ranged(known)).applyInArrow(look_up, "lang string, part string, times bigint")
 
 
 def _joined(words: Column) -> Column:
@@ -286,11 +298,11 @@ def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, inside_per
     n_pairs = frequent_pairs.count()
     pairs = BitSet.of(frequent_pairs, n_pairs)
 
-    ranges = -(-(n_words + n_pairs) // RANGE_ITEMS) or 1
-    automata = _merged(
-        write_new_table(_task_automata(given, frequent, pairs, longest, ranges), new_target(spark, "task-automata"))
+    frequent_runs = write_new_table(
+        _frequent_phrases(_run_counts(given, frequent, pairs, longest), least), new_target(spark, "frequent-phrases")
     )
-    phrases = write_new_table(_frequent_phrases(automata, least), new_target(spark, "frequent-phrases"))
+    ranges = -(-frequent_runs.count() // RANGE_ITEMS) or 1
+    phrases = frequent_runs.where(F.size("words") > 1)
 
     # A phrase in a longer one is also in one that is a single word longer and occurs as often or more.
     size = F.size("words")
@@ -309,7 +321,7 @@ def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, inside_per
     )
     cuts = write_new_table(cuts, new_target(spark, "phrase-cuts"))
     parts = cuts.select("lang", F.explode(F.array("first", "rest")).alias("part")).distinct()
-    times = write_new_table(_part_counts(parts, automata, ranges), new_target(spark, "part-counts"))
+    times = write_new_table(_part_counts(parts, frequent_runs, ranges), new_target(spark, "part-counts"))
 
     def exact(name: str) -> Column:
         return F.col(name).cast("decimal(17,0)")

@@ -9,10 +9,7 @@ so one automaton of long phrases also counts all their beginnings.
 from __future__ import annotations
 
 import heapq
-import pickle
 from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
 
 Labels = tuple[bytes, ...]
 #: Weight of the sequence that ends here, and the arcs: labels with the states they lead to.
@@ -92,17 +89,3 @@ class CountTransducer:
                 yield labels, 0 if own is None else self.totals[own]
             arcs = {} if own is None else dict(self.states[own][1])
             ways.extend(((*labels, label), after, arcs.get(label)) for label, after in asked.states[one][1])
-
-    def to_bytes(self) -> bytes:
-        return pickle.dumps(self.states, pickle.HIGHEST_PROTOCOL)
-
-    @classmethod
-    def from_bytes(cls, data: bytes) -> CountTransducer:
-        """Read what ``to_bytes`` wrote in another task of the same job."""
-        return cls(pickle.loads(data))
-
-
-def by_range(entries: Iterable[tuple[int, Labels, int]]) -> Iterator[tuple[int, CountTransducer]]:
-    """One automaton for each range number that comes with the entries."""
-    for number, own in groupby(sorted(entries), key=itemgetter(0)):
-        yield number, CountTransducer.build((labels, count) for _, labels, count in own)
