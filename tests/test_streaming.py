@@ -171,6 +171,20 @@ def test_incremental_clean_equals_a_full_clean(spark):
     assert filled[3] == "2 B ST"
 
 
+def test_a_batch_rewrites_only_the_rows_it_changes(spark):
+    target = CleanSalesTarget(spark, new_target(spark, "changed-rows"))
+    day = dt.datetime(2020, 1, 1)
+    first = [_sale(i, "P1", "2 A ST, X", day) for i in range(20)]
+    # One id comes twice, once without an address; both rows stay.
+    first += [_sale(20, "P1", None, day), _sale(20, "P1", "3 A ST, X", day), _sale(21, "P2", None, day)]
+    second = [_sale(30, "P1", "1 A ST, X", day), _sale(31, None, None, day), _sale(None, "P1", None, day)]
+    target.merge(spark.createDataFrame(first, PROPERTY_SALES), 1)
+    target.merge(spark.createDataFrame(second, PROPERTY_SALES), 2)
+    same(target.read(), cleaning.clean_property_sales(spark.createDataFrame(first + second, PROPERTY_SALES)))
+    written = spark.read.parquet(f"{target.path}/cleaned/rows/version=2")
+    assert sorted(r.UniqueID or 0 for r in written.collect()) == [0, 20, 20, 30, 31]
+
+
 def test_streams_read_tables_stored_as_folders(spark, sf001):
     from trestle.plans.loyalty import queries as loyalty_queries
     from trestle.streaming import queries as stream_queries

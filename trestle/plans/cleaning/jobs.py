@@ -48,15 +48,19 @@ def standardize_sale_date(
 
 
 def fill_from_peers(
-    df: DataFrame, key: str | list[str] = "ParcelID", col: str = "PropertyAddress"
+    df: DataFrame,
+    key: str | list[str] = "ParcelID",
+    col: str = "PropertyAddress",
+    peers: DataFrame | None = None,
 ) -> DataFrame:
     """Fill a NULL ``col`` with the smallest non-NULL ``col`` among rows of the same ``key``.
 
     ``key`` is a column or several; a NULL in one matches nothing. Rows keep
     their count and every other value; a row without a donor stays NULL. Only
-    rows that need a value take part in the join.
+    rows that need a value take part in the join. The donors are rows of
+    ``peers``, by default of ``df`` itself.
     """
-    donors = df.where(F.col(col).isNotNull()).groupBy(key).agg(F.min(col).alias("_donor"))
+    donors = (df if peers is None else peers).where(F.col(col).isNotNull()).groupBy(key).agg(F.min(col).alias("_donor"))
     missing = (
         df.where(F.col(col).isNull())
         .join(donors, key, "left")
@@ -250,13 +254,16 @@ def land_use_profile(df: DataFrame, col: str = "LandUse") -> DataFrame:
     )
 
 
-def clean_property_sales(df: DataFrame, dedupe: bool = False) -> DataFrame:
+def clean_property_sales(
+    df: DataFrame, dedupe: bool = False, peers: DataFrame | None = None
+) -> DataFrame:
     """The full clean: date, fill, optional dedupe, splits, recode, unused columns dropped.
 
     The order matters: the address split and the duplicate test see filled
-    addresses and sale days without a time.
+    addresses and sale days without a time. Where ``df`` is a part of a table,
+    ``peers`` are the rows that may lend it an address.
     """
-    cleaned = fill_from_peers(standardize_sale_date(df))
+    cleaned = fill_from_peers(standardize_sale_date(df), peers=peers)
     if dedupe:
         cleaned = remove_duplicates(cleaned)
     cleaned = split_owner_address(split_property_address(cleaned))

@@ -1,11 +1,11 @@
 """Incremental clean of property sales: merge arriving batches into the cleaned table.
 
 After every batch the target holds exactly what a full clean of all rows
-received so far would give. Cleaning is local to a parcel (the address fill
-looks only at sales of the same parcel) and otherwise local to a row, so a
-batch only needs the parcels it touches recomputed: those of its own rows and
+received so far would give. Cleaning is local to a row, but for the address fill,
+which looks at sales of the same parcel. So a batch changes its own rows and, in
+the parcels it touches, the rows that lack an address: parcels of its own rows and
 those its rows moved away from when a UniqueID arrives again under another
-parcel. Received raw rows and cleaned rows are both versioned upsert tables,
+parcel. No other row is cleaned or written again. Received raw rows and cleaned rows are both versioned upsert tables,
 and a small marker per finished batch makes repeating a batch a no-op.
 """
 
@@ -46,7 +46,7 @@ class CleanSalesTarget:
             spark, f"{self.path}/received", PROPERTY_SALES, ["ParcelID", "UniqueID"]
         )
         self.cleaned = VersionedTable(
-            spark, f"{self.path}/cleaned", cleaned_schema(spark), ["ParcelID"]
+            spark, f"{self.path}/cleaned", cleaned_schema(spark), ["ParcelID", "UniqueID"]
         )
 
     @property
@@ -89,8 +89,18 @@ class CleanSalesTarget:
             "overwrite"
         ).parquet(touched_folder)
         touched = self.spark.read.schema(_PARCEL).parquet(touched_folder)
-        in_touched = self.received.read(within=touched)
-        self.cleaned.write(cleaning.clean_property_sales(in_touched), batch_id, touched=touched)
+        lacking_folder = f"{self.path}/lacking/batch_id={int(batch_id)}"
+        self.received.read(within=touched).where(F.col("PropertyAddress").isNull()).select(
+            "ParcelID", "UniqueID"
+        ).distinct().write.mode("overwrite").parquet(lacking_folder)
+        lacking = self.spark.read.schema(_MOVED).parquet(lacking_folder)
+        key = F.struct("ParcelID", "UniqueID").alias("_key")
+        earlier_lacking = lacking.select(key).join(rows.select(key), "_key", "left_anti").select("_key.*")
+        changed = rows.unionByName(self.received.read(within=earlier_lacking))
+        donors = self.received.read(within=lacking.select("ParcelID"))
+        self.cleaned.write(
+            cleaning.clean_property_sales(changed, peers=donors), batch_id, touched=moved
+        )
         marker = self.spark.createDataFrame([(int(batch_id),)], _FINISHED)
         marker.write.mode("overwrite").parquet(f"{self._finished_path}/batch_id={int(batch_id)}")
         return True
