@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -229,6 +230,14 @@ def test_phases_of_growth_and_decline(spark):
     assert sum(row[3] for row in found[:2]) == 31 and found[2][1:] == (D(2021, 1, 1), D(2021, 1, 1), 1, None)
 
 
+def test_phases_shuffle_no_column_twice_or_without_need(spark):
+    found = phases.outbreak_phases(_reports(spark, [(1, "a", D(2021, 1, 1), 0, 3.0)]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    latest = re.search(r"max\((struct|named_struct)\((.*?)\)\)", plan).group(2)
+    assert "new_cases" in latest
+    assert not re.search("deaths|location|date,", latest)
+
+
 def test_fatality_by_coverage_by_hand(spark):
     outcomes = [("X", "Europe", place, D(2021, 1, day), people, None, cases, None, deaths) for place, day, people, cases, deaths in (
         ("Town", 1, 100.0, 50.0, 5.0), ("Town", 2, 100.0, 10.0, 0.0), ("Town", 3, 100.0, None, 1.0), ("City", 2, 0.0, 9.0, 9.0), ("Port", 1, 10.0, 5.0, 1.0)

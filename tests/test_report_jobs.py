@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from trestle.plans.cleaning import jobs as cleaning
 from trestle.plans.loyalty import jobs as loyalty
 from trestle.plans.timeseries import jobs as series
@@ -25,6 +27,15 @@ def test_latest_report_is_taken_whole(spark):
     assert [(row.total_cases, row.new_cases) for row in rows] == [("8", None)]
 
 
+def test_repeated_ids_and_days_without_a_place_or_date_have_one_latest_report(spark):
+    """Of made-up reports with the same id and time, the one with the larger values counts."""
+    reports = _reports(spark, [(1, 1, 1, "5", 9.0), (1, 1, 1, "6", 2.0), (1, 1, 1, None, 99.0)])
+    unknown = reports.withColumns({"location": F.lit(None).cast("string"), "date": F.lit(None).cast("date")})
+    found = series.latest_reports(reports.unionByName(unknown))
+    assert found.columns == schemas.DAILY_OUTCOMES.names
+    assert {(row.location, row.total_cases, row.new_cases) for row in found.collect()} == {("Town", "6", 2.0), (None, "6", 2.0)}
+
+
 def test_average_is_over_reported_days(spark):
     reports = _reports(
         spark, [(1, 1, 1, None, 10.0), (2, 1, 1, None, 10.0), (3, 1, 3, None, None), (4, 1, 7, None, 20.0), (5, 1, 8, None, 1.0)]

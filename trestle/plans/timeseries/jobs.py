@@ -280,10 +280,12 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     are those of that one report, its NULLs included.
     """
     values = [name for name in reports.columns if name not in ("report_id", "reported_at")]
-    latest = reports.groupBy("location", "date").agg(
-        F.max(F.struct("reported_at", "report_id", *values)).alias("_latest")
+    keys = ["location", "date"]
+    others = [name for name in values if name not in keys]
+    latest = reports.groupBy(*keys).agg(
+        F.max(F.struct("reported_at", "report_id", *others)).alias("_latest")
     )
-    return latest.select(*[F.col(f"_latest.{name}").alias(name) for name in values])
+    return latest.select(*keys, "_latest.*").select(*values)
 
 
 def weekly_case_average(reports: DataFrame, days: int = 7) -> DataFrame:

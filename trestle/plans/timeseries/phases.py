@@ -71,6 +71,8 @@ def outbreak_phases(reports: DataFrame, least_days: int = LEAST_DAYS, phase_cost
     ln(1 + new cases) per day; NULL for a single day).
     """
     cases = F.col("new_cases")
+    # Deaths are no part of the result, so they need not be shuffled with the reports.
+    reports = reports.drop("total_deaths", "new_deaths")
     # At most one row per calendar day in each group.
     counted = location_level(latest_reports(reports)).where((cases >= 0) & (cases < float("inf")))
 
